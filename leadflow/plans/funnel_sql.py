@@ -155,3 +155,61 @@ WEEKLY_FUNNEL_ALL_FUNNELS_SQL = _select(REPORT_COLUMNS, FUNNEL_ROWS_SQL, "week_s
 FUNNEL_BACKFILL_SQL = _select(
     REPORT_COLUMNS, FUNNEL_ROWS_SQL,
     "pipeline_id = 4410021 AND week_start BETWEEN DATE '2023-10-02' AND DATE '2024-03-25'")
+
+ALL_WEEKS = "pipeline_id = 4410021 AND week_start BETWEEN DATE '2023-10-02' AND DATE '2024-03-25'"
+
+WEEKLY_STAGE_COUNTS_SQL = f"""
+SELECT week_start, funnel_type, stage_id, count(*) AS rows, count(DISTINCT lead_id) AS leads
+FROM ({FUNNEL_ROWS_SQL}) f WHERE {ALL_WEEKS} GROUP BY 1, 2, 3
+"""
+
+LOSS_REASON_COUNTS_SQL = f"""
+SELECT week_start, funnel_type, loss_reason, count(*) AS rows, count(DISTINCT lead_id) AS leads
+FROM ({FUNNEL_ROWS_SQL}) f WHERE {ALL_WEEKS} AND stage_id = 143 GROUP BY 1, 2, 3
+"""
+
+FUNNEL_WEEK_OVER_WEEK_SQL = f"""
+WITH c AS ({WEEKLY_STAGE_COUNTS_SQL}),
+k AS (SELECT week_start, funnel_type, stage_id FROM c
+      UNION SELECT week_start + 7, funnel_type, stage_id FROM c)
+SELECT k.week_start, k.funnel_type, k.stage_id, COALESCE(c1.leads, 0) AS leads,
+       CASE WHEN k.week_start = DATE '2023-10-02' THEN 0 ELSE COALESCE(c0.leads, 0) END AS prev_leads,
+       COALESCE(c1.leads, 0) - CASE WHEN k.week_start = DATE '2023-10-02' THEN 0 ELSE COALESCE(c0.leads, 0) END
+         AS delta
+FROM k
+LEFT JOIN c c1 ON c1.week_start = k.week_start AND c1.funnel_type = k.funnel_type AND c1.stage_id = k.stage_id
+LEFT JOIN c c0 ON c0.week_start = k.week_start - 7 AND c0.funnel_type = k.funnel_type AND c0.stage_id = k.stage_id
+WHERE k.week_start BETWEEN DATE '2023-10-02' AND DATE '2024-03-25'
+"""
+
+MAIN_POSITIONS_SQL = """
+SELECT status_id, CAST(row_number() OVER (ORDER BY sv, status_id) AS INTEGER) AS position
+FROM (SELECT status_id, CASE WHEN regexp_full_match(status_sort, ' *-?[0-9]+ *')
+                             THEN TRY_CAST(trim(status_sort) AS INTEGER) END AS sv
+      FROM stages WHERE id = 4410021)
+WHERE sv IS NOT NULL
+"""
+
+STAGE_CONVERSION_RATES_SQL = f"""
+WITH a AS (SELECT * FROM ({FUNNEL_ROWS_SQL}) f WHERE branch = 'A' AND {ALL_WEEKS}),
+r AS (SELECT week_start, stage_id, count(DISTINCT lead_id) AS reached FROM a WHERE lead_id IS NOT NULL GROUP BY 1, 2),
+pos AS ({MAIN_POSITIONS_SQL}),
+pairs AS (SELECT CAST(p1.status_id AS INTEGER) AS s, CAST(p2.status_id AS INTEGER) AS t
+          FROM pos p1 JOIN pos p2 ON p2.position = p1.position + 1 WHERE p2.position <= 11),
+weeks AS (SELECT CAST(w AS DATE) AS w FROM generate_series(DATE '2023-10-02', DATE '2024-03-25', INTERVAL 7 DAY) g(w))
+SELECT weeks.w AS week_start, pairs.s AS stage_id, pairs.t AS next_stage_id,
+       COALESCE(r1.reached, 0) AS reached, COALESCE(r2.reached, 0) AS reached_next,
+       CASE WHEN COALESCE(r1.reached, 0) > 0 THEN CAST(COALESCE(r2.reached, 0) AS DOUBLE) / r1.reached END AS rate
+FROM weeks CROSS JOIN pairs
+LEFT JOIN r r1 ON r1.week_start = weeks.w AND r1.stage_id = pairs.s
+LEFT JOIN r r2 ON r2.week_start = weeks.w AND r2.stage_id = pairs.t
+"""
+
+LATE_WEEK_REFRESH_SQL = f"""
+WITH logs AS (SELECT updated_at_dt, ts_captured FROM lead_changes
+              UNION ALL SELECT updated_at_dt, ts_captured FROM status_changes),
+stale AS (SELECT DISTINCT CAST(date_trunc('week', updated_at_dt) AS DATE) AS w FROM logs
+          WHERE ts_captured >= date_trunc('week', updated_at_dt) + INTERVAL 8 DAY)
+SELECT {REPORT_COLUMNS} FROM ({FUNNEL_ROWS_SQL}) f
+WHERE {ALL_WEEKS} AND week_start IN (SELECT w FROM stale)
+"""
