@@ -50,8 +50,14 @@ def stage_lists(positions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StageCatalog:
-    """Derived stage tables. The catalog is counted once; when it is small its
-    derived tables are broadcast, otherwise joins with them shuffle."""
+    """Derived stage tables, built once per job.
+
+    The catalog is counted first. When it is within the broadcast limit, its
+    derived tables are computed once and kept as small in-memory relations
+    (they would be shipped to every task by a broadcast join anyway), so
+    later plans neither rescan the catalog nor repeat its window. Above the
+    limit they stay ordinary DataFrames and joins with them shuffle.
+    """
 
     positions: DataFrame
     sorts: DataFrame
@@ -61,12 +67,15 @@ class StageCatalog:
     @classmethod
     def build(cls, stages: DataFrame, max_sort: int) -> "StageCatalog":
         small = stages.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-        return cls(
-            positions=stage_positions(stages),
-            sorts=status_sort_lookup(stages, max_sort),
-            pipelines=stages.select(F.col("id").alias("pipeline_id")).distinct(),
-            small=small,
-        )
+        parts = {
+            "positions": stage_positions(stages),
+            "sorts": status_sort_lookup(stages, max_sort),
+            "pipelines": stages.select(F.col("id").alias("pipeline_id")).distinct(),
+        }
+        if small:
+            spark = stages.sparkSession
+            parts = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in parts.items()}
+        return cls(small=small, **parts)
 
     def hint(self, df: DataFrame) -> DataFrame:
         """Broadcast a table derived from the catalog when the catalog is small."""
