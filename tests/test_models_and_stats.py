@@ -63,3 +63,18 @@ def test_sample_size_and_values(spark):
     assert sample.exceptAll(uniq.select(*sample.columns)).count() == 0
     again = leads.stratified_lead_sample(spark, loc)
     assert sorted(r[0] for r in again.collect()) == sorted(r[0] for r in sample.collect())
+
+
+def test_loss_risk_beats_the_base_rate(spark):
+    from leadflow.plans.models import lead_features, loss_risk_model
+    loc = data_dir("sf0.01")
+    feats = lead_features(spark, loc)
+    base = feats.where(F.to_date("created_ts") <= F.lit("2024-01-31").cast("date")).agg(F.avg("label")).collect()[0][0]
+    scored = loss_risk_model(spark, loc).join(feats.select("id", "label"), "id")
+    r = scored.agg(F.avg((F.col("p_lost") - F.col("label")) ** 2).alias("model"),
+                   F.avg((F.lit(base) - F.col("label")) ** 2).alias("base"),
+                   F.min("p_lost").alias("lo"), F.max("p_lost").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    february = feats.where(F.to_date("created_ts") >= F.lit("2024-02-01").cast("date")).count()
+    assert r["n"] == february > 0
+    assert 0.0 <= r["lo"] and r["hi"] <= 1.0
+    assert r["model"] <= r["base"]
