@@ -86,7 +86,7 @@ def stage_path_counts(spark: SparkSession, location: str) -> DataFrame:
 def status_intervals(log: DataFrame) -> DataFrame:
     """Type-2 intervals: consecutive edits of a lead with the same pipeline and stage."""
     rows = order_within(log, "id", STATE_ORDER, ["pipeline_id", "status_id"])
-    starts = (F.col("prev_status_id").isNull()
+    starts = ((F.col("seq") == F.lit(1))
               | ~F.col("prev_pipeline_id").eqNullSafe(F.col("pipeline_id"))
               | ~F.col("prev_status_id").eqNullSafe(F.col("status_id")))
     rows = running_count(rows.withColumn("_start", starts), "id", "_start")
@@ -103,9 +103,27 @@ def status_intervals(log: DataFrame) -> DataFrame:
 
 
 def lead_status_history(spark: SparkSession, location: str) -> DataFrame:
+    """The type-2 stage history of every lead, built in one pass over the log
+    (:func:`merge_status_history` keeps it current batch by batch)."""
     return status_intervals(_edits(spark, location))
 
 
+def merge_status_history(history: DataFrame | None, edits: DataFrame, batch: DataFrame) -> DataFrame:
+    """The history table after a batch of new edits has been captured.
+
+    ``edits`` holds every edit captured so far, the batch included. Leads
+    without new edits keep their rows. For each lead in the batch, its chain is
+    rebuilt from its edits, which closes its open interval at the first new
+    stage (or extends it when the stage did not change) and adds the new
+    intervals; an edit older than the open interval lands in its right place.
+    """
+    touched = batch.select("id").distinct()
+    rebuilt = status_intervals(edits.join(touched, "id", "left_semi"))
+    if history is None:
+        return rebuilt
+    return history.join(touched, "id", "left_anti").unionByName(rebuilt)
+
+
 def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:
     """Closed-interval durations per pipeline and stage, in hours."""
     closed = status_intervals(_edits(spark, location)).where(F.col("valid_to").isNotNull())

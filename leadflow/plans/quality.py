@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +27,6 @@ CUSTOM_FIELDS_SCHEMA = T.StructType([
 ])
 
 
-def _any(conds: list[Column]) -> Column:
-    return functools.reduce(lambda a, b: a | b, conds)
-
-
 # -- ingest ------------------------------------------------------------------------
 
 def log_problems(table: str) -> Column:

@@ -89,3 +89,19 @@ def test_state_merge_skips_applied_batches(spark, crm):
     upsert_lead_state(spark, edits, state_dir, dates, dates_per_merge=2)
     whole = merge_state(None, edits).drop("_win")
     assert spark_bag(current_state(spark, state_dir)) == spark_bag(whole)
+
+
+def test_history_merged_batch_by_batch_equals_one_pass(spark):
+    from leadflow.plans.history import merge_status_history, status_intervals
+    from leadflow.sources.tables import load_table
+    from support import data_dir
+    log = load_table(spark, data_dir("sf0.001"), "lead_changes")
+    cuts = ["2023-11-15", "2024-01-10", "2030-01-01"]
+    history, seen = None, None
+    for lo, hi in zip(["1900-01-01"] + cuts[:-1], cuts):
+        batch = log.where((F.col("ts_captured") >= F.lit(lo).cast("timestamp_ntz"))
+                          & (F.col("ts_captured") < F.lit(hi).cast("timestamp_ntz")))
+        seen = batch if seen is None else seen.unionByName(batch)
+        history = merge_status_history(history, seen, batch)
+        history = spark.createDataFrame(history.collect(), history.schema)
+    assert spark_bag(history) == spark_bag(status_intervals(log))
