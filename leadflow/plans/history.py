@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import LOG_FIRST_MONDAY, LOG_LAST_MONDAY, LOST_STATUS, WON_STATUS
+from ..config import LOG_FIRST_MONDAY, LOG_LAST_MONDAY, LOST_STATUS, MAIN_PIPELINE, WON_STATUS
 from ..functions.columns import date_literal, lead_key, seconds_between, ts_literal, week_monday
 from ..operators.lookups import unique_leads
 from ..operators.sequence import hour_bucket, order_within, running_count
+from ..operators.stages import stage_positions
+from ..session import bounded_broadcast
 from ..sources.tables import load_table
 
 # Orders of a lead's edits used by the reports (ties only between identical rows).
@@ -324,3 +326,38 @@ def daily_stage_occupancy(spark: SparkSession, location: str,
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = filled.withColumn("leads", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint"))
     return out.where(F.col("leads") > 0).select("day", "pipeline_id", "status_id", "leads")
+
+
+def stage_reach_by_cohort(spark: SparkSession, location: str, pipeline_id: int = MAIN_PIPELINE,
+                          horizon_days: int = 28) -> DataFrame:
+    """Per weekly creation cohort and stage of a pipeline: leads that got that far.
+
+    A lead's creation time is its least creation time in the log. It reached a
+    stage when, no later than ``horizon_days`` after creation, an edit put it in
+    that pipeline at that stage or a later one (the lost stage excluded), so a
+    skipped stage counts as passed. Edits are first reduced to the earliest
+    time per lead and stage, so a busy lead is a handful of rows before any
+    join.
+    """
+    log = _edits(spark, location)
+    created = log.groupBy("id").agg(F.min("created_at_dt").alias("created_ts")) \
+        .where(F.col("created_ts").isNotNull()).withColumn("cohort_week", week_monday("created_ts")) \
+        .where(F.col("cohort_week").between(date_literal(LOG_FIRST_MONDAY), date_literal(LOG_LAST_MONDAY)))
+    pos = stage_positions(load_table(spark, location, "stages")) \
+        .where((F.col("pipeline_id") == F.lit(pipeline_id)) & (F.col("status_id") != F.lit(LOST_STATUS)))
+    pos = bounded_broadcast(pos.select("status_id", "position", F.col("status_id").try_cast("int").alias("stage_id")))
+    first = (log.where(F.col("pipeline_id") == F.lit(str(pipeline_id))).join(pos, "status_id")
+             .groupBy("id", "position").agg(F.min("updated_at_dt").alias("first_ts")))
+    limit = F.timestamp_add("DAY", F.lit(horizon_days), F.col("created_ts"))
+    furthest = first.join(created, "id").where(F.col("first_ts") <= limit) \
+        .groupBy("id").agg(F.max("position").alias("furthest"))
+    cohorts = created.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("leads"))
+    reached = (furthest.join(created.select("id", "cohort_week"), "id")
+               .select("cohort_week", F.explode(F.sequence(F.lit(1), F.col("furthest"))).alias("position"))
+               .groupBy("cohort_week", "position").agg(F.count(F.lit(1)).alias("reached")))
+    stage_count = pos.agg(F.max("position")).collect()[0][0] or 0
+    grid = cohorts.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(stage_count))))
+    out = grid.join(pos.select("position", "stage_id"), "position").join(reached, ["cohort_week", "position"], "left")
+    reached_c = F.coalesce("reached", F.lit(0)).cast("bigint")
+    return out.select("cohort_week", "stage_id", "position", "leads", reached_c.alias("reached"),
+                      (reached_c.cast("double") / F.col("leads")).alias("share"))

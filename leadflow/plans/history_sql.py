@@ -191,3 +191,26 @@ SELECT days.day, st.pipeline_id, st.status_id, count(*) AS leads
 FROM days JOIN st ON st.d <= days.day AND (st.nd IS NULL OR st.nd > days.day)
 GROUP BY 1, 2, 3
 """
+
+STAGE_REACH_BY_COHORT_SQL = """
+WITH c AS (SELECT id, min(created_at_dt) AS ct FROM lead_changes GROUP BY id HAVING min(created_at_dt) IS NOT NULL),
+cw AS (SELECT id, ct, CAST(date_trunc('week', ct) AS DATE) AS cohort_week FROM c
+       WHERE CAST(date_trunc('week', ct) AS DATE) BETWEEN DATE '2023-10-02' AND DATE '2024-03-25'),
+pos AS (SELECT status_id, CAST(row_number() OVER (ORDER BY sv, status_id) AS INTEGER) AS position
+        FROM (SELECT status_id, CASE WHEN regexp_full_match(status_sort, ' *-?[0-9]+ *')
+                                     THEN TRY_CAST(trim(status_sort) AS INTEGER) END AS sv
+              FROM stages WHERE id = 4410021)
+        WHERE sv IS NOT NULL),
+stg AS (SELECT * FROM pos WHERE status_id <> '143'),
+far AS (SELECT cw.id, cw.cohort_week, max(stg.position) AS furthest
+        FROM cw JOIN lead_changes lc ON lc.id = cw.id AND lc.pipeline_id = '4410021'
+                AND lc.updated_at_dt <= cw.ct + INTERVAL 28 DAY
+        JOIN stg ON stg.status_id = lc.status_id
+        GROUP BY cw.id, cw.cohort_week),
+sizes AS (SELECT cohort_week, count(*) AS leads FROM cw GROUP BY cohort_week)
+SELECT s.cohort_week, CAST(stg.status_id AS INTEGER) AS stage_id, stg.position, s.leads,
+       count(far.id) AS reached, CAST(count(far.id) AS DOUBLE) / s.leads AS share
+FROM sizes s CROSS JOIN stg
+LEFT JOIN far ON far.cohort_week = s.cohort_week AND far.furthest >= stg.position
+GROUP BY s.cohort_week, stg.status_id, stg.position, s.leads
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,3 +125,43 @@ def stage_absorption_probabilities(spark: SparkSession, location: str,
                            F.lit(0).cast("bigint").alias("c"))
     chain = counts.unionByName(every).withColumn("pipeline", F.lit(pipeline_id))
     return chain.groupBy("pipeline").applyInPandas(_absorb, ABSORPTION_SCHEMA)
+
+
+REOPEN_HORIZON_DAYS = 28
+
+
+def reopen_outcomes(spark: SparkSession, location: str, horizon_days: int = REOPEN_HORIZON_DAYS) -> DataFrame:
+    """What became of each reopening: the lead's first later move into won or lost.
+
+    A reopening is a distinct move out of the lost stage. Its outcome is the
+    first distinct move of the same lead into '142' (won) or '143' (lost again)
+    strictly after it, if that comes within ``horizon_days``; otherwise 'open'.
+    The next terminal move is found without pairing moves: first within the
+    reopening's (lead, hour) bucket, then among later buckets of the lead
+    through a per-lead window that sees one row per bucket.
+    """
+    moves = distinct_moves(load_table(spark, location, "status_changes"))
+    reopen = (F.col("old_status_id") == F.lit(LOST_STATUS)) & (F.col("status_id") != F.lit(LOST_STATUS))
+    terminal = F.col("status_id").isin(WON_STATUS, LOST_STATUS)
+    ev = moves.where(reopen | terminal).select(
+        "id", "pipeline_id", "status_id", "updated_at_dt", reopen.alias("is_reopen"), terminal.alias("is_terminal"),
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                         F.col("updated_at_dt")).alias("_us"))
+    ev = ev.withColumn("_b", F.floor(F.col("_us") / F.lit(3_600_000_000)))
+    term = F.when(F.col("is_terminal"), F.struct(F.col("updated_at_dt").alias("ts"), F.col("status_id").alias("to")))
+    later_in_bucket = Window.partitionBy("id", "_b").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    ev = ev.withColumn("_next_here", F.min(term).over(later_in_bucket))
+    buckets = ev.groupBy("id", "_b").agg(F.min(term).alias("_first_term"))
+    later_buckets = Window.partitionBy("id").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    buckets = buckets.select(F.col("id").alias("_k"), F.col("_b").alias("_kb"),
+                             F.min("_first_term").over(later_buckets).alias("_next_later"))
+    out = ev.where("is_reopen").join(buckets, (F.col("id") == F.col("_k")) & (F.col("_b") == F.col("_kb")))
+    nxt = F.coalesce(F.col("_next_here"), F.col("_next_later"))
+    days = F.timestamp_diff("MICROSECOND", F.col("updated_at_dt"), nxt["ts"]) / F.lit(86400e6)
+    in_time = nxt.isNotNull() & (days <= F.lit(float(horizon_days)))
+    outcome = F.when(in_time & (nxt["to"] == F.lit(WON_STATUS)), F.lit("won")) \
+        .when(in_time, F.lit("lost_again")).otherwise(F.lit("open"))
+    return out.select(
+        "id", "pipeline_id", F.col("updated_at_dt").alias("reopened_ts"), F.col("status_id").alias("reopened_to"),
+        outcome.alias("outcome"), F.when(in_time, nxt["ts"]).alias("outcome_ts"),
+        F.when(in_time, days).alias("days_to_outcome"))

@@ -46,3 +46,21 @@ SELECT CAST(date_trunc('week', updated_at_dt) AS DATE) AS week_start, pipeline_i
        count(*) AS moves, count(DISTINCT id) AS leads
 FROM m GROUP BY 1, 2, 3, 4
 """
+
+REOPEN_OUTCOMES_SQL = """
+WITH m AS (SELECT DISTINCT id, pipeline_id, old_status_id, status_id, updated_at_dt FROM status_changes),
+r AS (SELECT * FROM m WHERE old_status_id = '143' AND status_id <> '143'),
+t AS (SELECT id, status_id, updated_at_dt FROM m WHERE status_id IN ('142', '143')),
+nxt AS (
+  SELECT r.id, r.pipeline_id, r.updated_at_dt AS reopened_ts, r.status_id AS reopened_to,
+         arg_min(t.status_id, (t.updated_at_dt, t.status_id)) AS next_to, min(t.updated_at_dt) AS next_ts
+  FROM r LEFT JOIN t ON t.id = r.id AND t.updated_at_dt > r.updated_at_dt
+  GROUP BY r.id, r.pipeline_id, r.updated_at_dt, r.status_id, r.old_status_id
+),
+o AS (SELECT *, (epoch_us(next_ts) - epoch_us(reopened_ts)) / 86400e6 AS d FROM nxt)
+SELECT id, pipeline_id, reopened_ts, reopened_to,
+       CASE WHEN d <= 28 AND next_to = '142' THEN 'won' WHEN d <= 28 THEN 'lost_again' ELSE 'open' END AS outcome,
+       CASE WHEN d <= 28 THEN next_ts END AS outcome_ts,
+       CASE WHEN d <= 28 THEN d END AS days_to_outcome
+FROM o
+"""
