@@ -212,7 +212,11 @@ class Funnel:
         report columns."""
         p = self.p
         pre = self.pre_rows(weeks, branches).withColumn("lead_id", lead_key("id"))
-        joined = pre.join(lead_attributes(self.t.leads), "lead_id", "left")
+        # only the report's leads are looked up: the lead list is first cut to their ids,
+        # a join that adaptive execution broadcasts when the week's leads are few
+        wanted = pre.select(F.col("lead_id").alias("_want")).where(F.col("_want").isNotNull()).distinct()
+        leads = self.t.leads.join(wanted, F.col("id") == F.col("_want"), "left_semi")
+        joined = pre.join(lead_attributes(leads), "lead_id", "left")
         joined = joined.where(~tags_excluded("l_tags", p.excluded_tags, p.tag_match))
         is_c = F.col("branch") == F.lit("C")
         same_pipeline = F.col("l_pipeline") == F.col("pipeline_id")
