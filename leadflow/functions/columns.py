@@ -84,3 +84,43 @@ def split_tags(tags: str | Column) -> Column:
     """Array of trimmed, non-empty comma-separated tags (empty for NULL)."""
     pieces = F.split(F.coalesce(col(tags), F.lit("")), ",")
     return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != F.lit(""))
+
+
+def report_week_start(run_date: str | Column) -> Column:
+    """Monday of the week before the run date's week, as a column."""
+    return F.date_sub(F.trunc(F.to_date(col(run_date)), "week"), 7)
+
+
+def calendar_date(c: str | Column) -> Column:
+    """Date of a timestamp or of a date text."""
+    return F.to_date(col(c))
+
+
+def parse_int_or_null(c: str | Column, bits: int = 32) -> Column:
+    """Lenient integer parse: NULL for text that is not an integer of that width."""
+    return col(c).try_cast("int" if bits == 32 else "bigint")
+
+
+def parse_int_strict(c: str | Column) -> Column:
+    """Integer cast that fails the query on text that is not an integer (ANSI mode)."""
+    return col(c).cast("int")
+
+
+def key_to_string(c: str | Column) -> Column:
+    """An id rendered as text, so that numeric and text keys compare."""
+    return col(c).cast("string")
+
+
+def change_order_key(updated_at: str | Column, sort: str | Column) -> Column:
+    """Edit time digits followed by the stage sort digits, read as one number."""
+    return F.concat(col(updated_at), col(sort).cast("string")).try_cast("bigint")
+
+
+def stage_position(stage_list: str | Column, status: str | Column) -> Column:
+    """1-based index of a status in a stage list; 0 when absent."""
+    return F.array_position(col(stage_list), col(status)).cast("int")
+
+
+def stage_prefix(stage_list: str | Column, n: str | Column) -> Column:
+    """The first ``n`` stages of a list; empty for ``n = 0``."""
+    return F.slice(col(stage_list), F.lit(1), col(n))

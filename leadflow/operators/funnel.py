@@ -27,12 +27,17 @@ from pyspark.sql import functions as F
 
 from ..config import FunnelParams, monday_of, report_week
 from ..functions.columns import (
-    funnel_type, lead_key, quote_piece, tags_excluded, ts_literal, week_monday,
+    funnel_type, key_to_string, lead_key, parse_int_or_null, quote_piece, ts_literal,
 )
 from ..sources.schemas import FUNNEL_COLUMNS
 from ..sources.tables import CrmTables
-from .lookups import lead_attributes
-from .stages import StageCatalog
+from .filters import (
+    exclude_tagged, filter_carried_cohort, filter_forward_moves, filter_lost, filter_new_cohort,
+    filter_pipeline, filter_report_weeks,
+)
+from .history import collapse_same_second, latest_loss_per_version, latest_lead_state, latest_move_per_origin
+from .lookups import join_stage_name, join_stage_position, join_stage_sort, lead_attributes
+from .stages import StageCatalog, explode_stages, first_crossed_position, stage_span
 
 BRANCH_COLUMNS = FUNNEL_COLUMNS[:10]
 PROGRESS = ("A", "C")
@@ -72,144 +77,89 @@ class Funnel:
         self.p = params
         self.cat = catalog or StageCatalog.build(tables.stages, params.max_sort)
 
-    # -- scoping -----------------------------------------------------------------
-
     def _scope(self, log: DataFrame) -> DataFrame:
-        """Keep the report's pipeline (text equality reaches the scan), or all
-        pipelines of the catalog."""
+        """Keep the report's pipeline (a text equality that reaches the scan), or
+        every pipeline of the catalog."""
         if self.p.pipeline_id is not None:
-            return log.where(F.col("pipeline_id") == F.lit(str(self.p.pipeline_id)))
-        pipes = self.cat.hint(self.cat.pipelines.select(
-            F.col("pipeline_id").cast("string").alias("pipeline_id")))
+            return filter_pipeline(log, self.p.pipeline_id)
+        pipes = self.cat.hint(self.cat.pipelines.select(key_to_string("pipeline_id").alias("pipeline_id")))
         return log.join(pipes, "pipeline_id", "left_semi")
 
-    @staticmethod
-    def _in_weeks(log: DataFrame, weeks: Weeks) -> DataFrame:
-        return log.where((F.col("updated_at_dt") >= weeks.start_ts)
-                         & (F.col("updated_at_dt") < weeks.end_ts))
-
-    @staticmethod
-    def _new_cohort(log: DataFrame, weeks: Weeks) -> DataFrame:
-        """Created in the same week as the edit; both dates within the week."""
-        return (log.where((F.col("created_at_dt") >= weeks.start_ts)
-                          & (F.col("created_at_dt") < weeks.end_ts))
-                .where(week_monday("created_at_dt") == F.col("week_start")))
+    def _positions(self) -> DataFrame:
+        return self.cat.hint(self.cat.positions)
 
-    @staticmethod
-    def _carried_cohort(log: DataFrame, weeks: Weeks) -> DataFrame:
-        """Created on a day before the edit's week."""
-        return (log.where(F.col("created_at_dt") < weeks.end_ts)
-                .where(F.to_date("created_at_dt") < F.col("week_start")))
-
-    # -- branches as pre-rows --------------------------------------------------
+    # -- branches as pre-rows: one row per lead group, before lookups ------------
 
     def new_progress_pre(self, weeks: Weeks) -> DataFrame:
-        p, cat = self.p, self.cat
+        """Branch A: latest non-lost state of each new lead and its stage position."""
+        p = self.p
         log = self._scope(self.t.lead_changes.select(
             "id", "pipeline_id", "status_id", "updated_at", "updated_at_dt", "created_at_dt"))
-        log = self._in_weeks(log, weeks).where(
-            (F.col("created_at_dt") >= weeks.start_ts) & (F.col("created_at_dt") < weeks.end_ts))
-        keyed = log.join(cat.hint(cat.sorts), "status_id")
-        # edits of one lead in one second collapse to the status that sorts last
-        collapsed = (keyed.groupBy("id", "pipeline_id", "updated_at", "updated_at_dt", "created_at_dt")
-                     .agg(F.max(F.struct("sort", "status_id")).alias("top"))
-                     .select("id", "pipeline_id", "updated_at_dt", "created_at_dt",
-                             F.col("top.sort").alias("sort"), F.col("top.status_id").alias("status_id")))
-        kept = collapsed.where(F.col("status_id") != F.lit(p.lost_status)) \
-            .withColumn("week_start", week_monday("updated_at_dt"))
-        kept = self._new_cohort(kept, weeks)
-        latest = (kept.groupBy("id", "pipeline_id", "week_start")
-                  .agg(F.max(F.struct("updated_at_dt", "sort", "status_id", "created_at_dt")).alias("top"),
-                       F.max("updated_at_dt").alias("updated_ts")))
-        pre = latest.select(
-            F.lit("A").alias("branch"), "id",
-            F.col("pipeline_id").cast("bigint").alias("pipeline_id"), "week_start",
-            F.col("top.status_id").alias("anchor_status_id"),
-            F.col("updated_ts"), F.col("top.created_at_dt").alias("created_ts"),
-            F.lit("").alias("custom_fields"),
-        )
-        pre = self._with_position(pre, "anchor_status_id", "anchor_pos")
-        return pre.select(*_PRE_COLS[:-2], F.lit(1).alias("first_pos"),
-                          F.coalesce("anchor_pos", F.lit(0)).alias("last_pos"))
+        log = filter_new_cohort(filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last)
+        # the ceiling is part of the sort lookup, which makes the join drop other statuses
+        keyed = join_stage_sort(log, self.cat.hint(self.cat.sorts))
+        collapsed = filter_lost(collapse_same_second(keyed), p.lost_status, keep=False)
+        latest = latest_lead_state(collapsed).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
+        pre = join_stage_position(latest, self._positions(), "anchor_status_id", "anchor_pos")
+        return pre.select(F.lit("A").alias("branch"), "id", "pipeline_id", "week_start", "anchor_status_id",
+                          "updated_ts", "created_ts", F.lit("").alias("custom_fields"),
+                          F.lit(1).alias("first_pos"), F.coalesce("anchor_pos", F.lit(0)).alias("last_pos"))
 
     def carried_progress_pre(self, weeks: Weeks) -> DataFrame:
+        """Branch C: latest move per origin of each older lead, with the span of
+        stages it crossed."""
         p = self.p
         log = self._scope(self.t.status_changes.select(
             "id", "pipeline_id", "old_status_id", "status_id", "updated_at_dt", "created_at_dt"))
-        log = log.where(F.col("status_id") != F.lit(p.lost_status))
-        log = self._in_weeks(log, weeks).withColumn("week_start", week_monday("updated_at_dt"))
-        log = self._carried_cohort(log, weeks)
-        latest = (log.groupBy("id", "pipeline_id", "old_status_id", "week_start")
-                  .agg(F.max(F.struct("updated_at_dt", "status_id", "created_at_dt")).alias("top"),
-                       F.max("updated_at_dt").alias("updated_ts")))
-        pre = latest.select(
-            F.lit("C").alias("branch"), "id",
-            F.col("pipeline_id").cast("bigint").alias("pipeline_id"), "week_start",
-            F.col("old_status_id").alias("anchor_status_id"),
-            "updated_ts", F.col("top.created_at_dt").alias("created_ts"),
-            F.lit("").alias("custom_fields"),
-            F.col("top.status_id").alias("target_status_id"),
-        )
-        pre = self._with_position(pre, "anchor_status_id", "o")
-        pre = self._with_position(pre, "target_status_id", "n")
+        log = filter_lost(log, p.lost_status, keep=False)
+        log = filter_carried_cohort(filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last)
+        latest = latest_move_per_origin(log).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
+        pre = join_stage_position(latest, self._positions(), "old_status_id", "o")
+        pre = join_stage_position(pre, self._positions(), "target_status_id", "n")
         if p.reopen_position is not None:
             pre = pre.withColumn("r", F.lit(int(p.reopen_position)))
         else:
             lost = self.cat.hint(self.cat.positions.where(F.col("status_id") == F.lit(p.lost_status))
-                                 .select(F.col("pipeline_id").alias("r_pipe"), F.col("position").alias("r")))
-            pre = pre.join(lost, pre.pipeline_id == lost.r_pipe, "left").drop("r_pipe")
+                                 .select(F.col("pipeline_id").alias("_rp"), F.col("position").alias("r")))
+            pre = pre.join(lost, F.col("pipeline_id") == F.col("_rp"), "left").drop("_rp")
         o, n, r = (F.coalesce(F.col(c), F.lit(0)) for c in ("o", "n", "r"))
-        reopened = (o == r) & (n < r)
-        return pre.select(*_PRE_COLS[:-2],
-                          F.when(reopened, F.lit(1)).otherwise(o + 1).alias("first_pos"),
-                          n.alias("last_pos"))
+        pre = filter_forward_moves(pre.withColumn("o", o).withColumn("n", n).withColumn("r", r))
+        return pre.select(F.lit("C").alias("branch"), "id", "pipeline_id", "week_start",
+                          F.col("old_status_id").alias("anchor_status_id"), "updated_ts", "created_ts",
+                          F.lit("").alias("custom_fields"),
+                          first_crossed_position(F.col("o"), F.col("n"), F.col("r")).alias("first_pos"),
+                          F.col("n").alias("last_pos"))
 
     def _losses_pre(self, log: DataFrame, branch: str, weeks: Weeks) -> DataFrame:
         p = self.p
         log = self._scope(log.select(
             "id", "pipeline_id", "status_id", "updated_at_dt", "created_at_dt", "name", "custom_fields"))
-        log = log.where(F.col("status_id") == F.lit(p.lost_status))
-        log = self._in_weeks(log, weeks).withColumn("week_start", week_monday("updated_at_dt"))
-        log = self._new_cohort(log, weeks) if branch == "B" else self._carried_cohort(log, weeks)
-        versions = (log.groupBy("id", "pipeline_id", "name", "custom_fields", "week_start")
-                    .agg(F.max("updated_at_dt").alias("updated_ts"),
-                         F.max(F.struct("updated_at_dt", "created_at_dt")).alias("top")))
+        log = filter_report_weeks(filter_lost(log, p.lost_status, keep=True), weeks.first, weeks.last)
+        cohort = filter_new_cohort if branch == "B" else filter_carried_cohort
+        versions = latest_loss_per_version(cohort(log, weeks.first, weeks.last))
         return versions.select(
-            F.lit(branch).alias("branch"), "id",
-            F.col("pipeline_id").cast("bigint").alias("pipeline_id"), "week_start",
-            F.lit(p.lost_status).alias("anchor_status_id"),
-            "updated_ts", F.col("top.created_at_dt").alias("created_ts"),
+            F.lit(branch).alias("branch"), "id", F.col("pipeline_id").cast("bigint").alias("pipeline_id"),
+            "week_start", F.lit(p.lost_status).alias("anchor_status_id"), "updated_ts", "created_ts",
             F.coalesce("custom_fields", F.lit("")).alias("custom_fields"),
-            F.lit(None).cast("int").alias("first_pos"), F.lit(None).cast("int").alias("last_pos"),
-        )
+            F.lit(None).cast("int").alias("first_pos"), F.lit(None).cast("int").alias("last_pos"))
 
     def new_losses_pre(self, weeks: Weeks) -> DataFrame:
+        """Branch B: one row per logged version of each new lead lost in the week."""
         return self._losses_pre(self.t.lead_changes, "B", weeks)
 
     def carried_losses_pre(self, weeks: Weeks) -> DataFrame:
+        """Branch D: one row per logged version of each older lead lost in the week."""
         return self._losses_pre(self.t.status_changes, "D", weeks)
 
-    def _with_position(self, df: DataFrame, status_col: str, out: str) -> DataFrame:
-        pos = self.cat.hint(self.cat.positions.select(
-            F.col("pipeline_id").alias("_pp"), F.col("status_id").alias("_ps"),
-            F.col("position").alias(out)))
-        joined = df.join(pos, (df.pipeline_id == pos._pp) & (df[status_col] == pos._ps), "left")
-        return joined.drop("_pp", "_ps")
-
     # -- assembly ------------------------------------------------------------
 
     def pre_rows(self, weeks: Weeks, branches=("A", "B", "C", "D")) -> DataFrame:
         makers = {"A": self.new_progress_pre, "B": self.new_losses_pre,
                   "C": self.carried_progress_pre, "D": self.carried_losses_pre}
-        parts = [makers[b](weeks) for b in branches]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return union_branches([makers[b](weeks) for b in branches])
 
     def branch_rows(self, weeks: Weeks, branches=("A", "B", "C", "D")) -> DataFrame:
-        """Funnel rows with ``week_start`` and ``branch`` but without the three
-        report columns."""
+        """Funnel rows with ``week_start`` and ``branch``, without the three report columns."""
         p = self.p
         pre = self.pre_rows(weeks, branches).withColumn("lead_id", lead_key("id"))
         # only the report's leads are looked up: the lead list is first cut to their ids,
@@ -217,48 +167,55 @@ class Funnel:
         wanted = pre.select(F.col("lead_id").alias("_want")).where(F.col("_want").isNotNull()).distinct()
         leads = self.t.leads.join(wanted, F.col("id") == F.col("_want"), "left_semi")
         joined = pre.join(lead_attributes(leads), "lead_id", "left")
-        joined = joined.where(~tags_excluded("l_tags", p.excluded_tags, p.tag_match))
+        joined = exclude_tagged(joined, p.excluded_tags, p.tag_match, tags="l_tags")
         is_c = F.col("branch") == F.lit("C")
-        same_pipeline = F.col("l_pipeline") == F.col("pipeline_id")
-        lead_name = F.when(is_c & ~F.coalesce(same_pipeline, F.lit(False)), F.lit("")) \
-            .otherwise(F.coalesce("l_name", F.lit("")))
+        same_pipeline = F.coalesce(F.col("l_pipeline") == F.col("pipeline_id"), F.lit(False))
+        lead_name = F.when(is_c & ~same_pipeline, F.lit("")).otherwise(F.coalesce("l_name", F.lit("")))
         tags = F.when(is_c, F.lit("")).otherwise(F.coalesce("l_tags", F.lit("")))
         is_progress = F.col("branch").isin(*PROGRESS)
-        positions = (F.when(is_progress & (F.col("last_pos") >= F.col("first_pos")),
-                            F.sequence("first_pos", "last_pos"))
-                     .when(is_progress, F.array().cast("array<int>"))
-                     .otherwise(F.array(F.lit(None).cast("int"))))
-        rows = joined.select(
+        positions = F.when(is_progress, stage_span(F.col("first_pos"), F.col("last_pos"))) \
+            .otherwise(F.array(F.lit(None).cast("int")))
+        rows = explode_stages(joined.select(
             "branch", "anchor_status_id", "lead_id", "pipeline_id", "updated_ts", "created_ts",
             lead_name.alias("lead_name"), tags.alias("tags"), "custom_fields", "week_start",
-            F.explode(positions).alias("position"),
-        )
-        names = self.cat.hint(self.cat.positions.select(
-            F.col("pipeline_id").alias("_sp"), F.col("position").alias("_pos"),
-            F.col("status_id").alias("_stage"), F.col("status_name").alias("_stage_name")))
-        staged = rows.join(names, (rows.pipeline_id == names._sp) & (rows.position == names._pos), "left")
+            "first_pos", "last_pos"), positions)
+        staged = join_stage_name(rows, self._positions())
         lost_id = int(p.lost_status) if p.lost_status.isdigit() else None
         return staged.select(
             "branch", "anchor_status_id", "lead_id", "pipeline_id", "updated_ts", "created_ts",
-            F.when(is_progress, F.col("_stage").try_cast("int"))
+            F.when(is_progress, parse_int_or_null("stage_status_id"))
              .otherwise(F.lit(lost_id).cast("int")).alias("stage_id"),
-            F.when(is_progress, F.col("_stage_name")).otherwise(F.lit(p.lost_label)).alias("stage_name"),
+            F.when(is_progress, F.col("stage_name")).otherwise(F.lit(p.lost_label)).alias("stage_name"),
             "lead_name", "tags", "custom_fields", "week_start",
         )
 
     def report_rows(self, weeks: Weeks) -> DataFrame:
         """All 13 report columns for every week in ``weeks``."""
-        rows = self.branch_rows(weeks)
-        return rows.select(
-            *BRANCH_COLUMNS,
-            funnel_type("updated_ts", "created_ts").alias("funnel_type"),
-            quote_piece("custom_fields", self.p.reason_token).alias("loss_reason"),
-            "week_start",
-        )
+        return add_report_columns(self.branch_rows(weeks), self.p.reason_token)
+
 
+def union_branches(parts: list[DataFrame]) -> DataFrame:
+    """Bag union of branch rows, matched by column name (duplicates kept)."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def project_funnel_rows(rows: DataFrame) -> DataFrame:
+    """The ten shared columns of branch rows, in report order."""
+    return rows.select(*BRANCH_COLUMNS)
+
+
+def add_report_columns(rows: DataFrame, reason_token: int) -> DataFrame:
+    """The report's last three columns: funnel type, loss reason and week."""
+    return rows.select(
+        *BRANCH_COLUMNS,
+        funnel_type("updated_ts", "created_ts").alias("funnel_type"),
+        quote_piece("custom_fields", reason_token).alias("loss_reason"),
+        "week_start",
+    )
 
-_PRE_COLS = ["branch", "id", "pipeline_id", "week_start", "anchor_status_id", "updated_ts",
-             "created_ts", "custom_fields", "first_pos", "last_pos"]
 
 
 def weekly_funnel(tables: CrmTables, run_date, params: FunnelParams = FunnelParams()) -> DataFrame:
@@ -276,4 +233,4 @@ def branch_report(tables: CrmTables, run_date, branch: str,
                   params: FunnelParams = FunnelParams()) -> DataFrame:
     """The ten columns of one branch for the week before ``run_date``'s week."""
     rows = Funnel(tables, params).branch_rows(Weeks.for_run_date(run_date), (branch,))
-    return rows.select(*BRANCH_COLUMNS)
+    return project_funnel_rows(rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import int_sort
@@ -80,3 +80,48 @@ class StageCatalog:
     def hint(self, df: DataFrame) -> DataFrame:
         """Broadcast a table derived from the catalog when the catalog is small."""
         return F.broadcast(df) if self.small else df
+
+
+def number_stages(stages: DataFrame) -> DataFrame:
+    """The stage rows with ``rn``: their 0-based rank in the pipeline's stage order."""
+    return stage_positions(stages).withColumn("rn", F.col("position") - F.lit(1))
+
+
+def sort_stages(stages: DataFrame) -> DataFrame:
+    """Stages in (pipeline, integer sort, status id) order; ``position`` is the
+    rank, so the order survives a comparison that ignores row order."""
+    return stage_positions(stages).orderBy("pipeline_id", "sort_value", "status_id")
+
+
+def explode_stages(rows: DataFrame, positions: Column, out: str = "position") -> DataFrame:
+    """A row per element of an array of stage positions; an empty array drops the row."""
+    return rows.withColumn(out, F.explode(positions))
+
+
+def stage_span(first: Column, last: Column) -> Column:
+    """Positions ``first .. last`` as an array, empty when ``last < first``."""
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def first_crossed_position(o: Column, n: Column, r: Column) -> Column:
+    """First stage a move crosses: 1 for a reopening out of position ``r``, else ``o + 1``."""
+    return F.when((o == r) & (n < r), F.lit(1)).otherwise(o + F.lit(1))
+
+
+def stages_reached(states: DataFrame, positions: DataFrame, anchor_pos: str = "anchor_pos") -> DataFrame:
+    """A row per state and stage at positions 1 .. the state's own (skipped ones
+    included), with the stage id and name. A state outside the pipeline emits nothing."""
+    from .lookups import join_stage_name
+    rows = explode_stages(states, stage_span(F.lit(1), F.coalesce(F.col(anchor_pos), F.lit(0))))
+    return join_stage_name(rows, positions)
+
+
+def stages_crossed(moves: DataFrame, positions: DataFrame, o: str = "o", n: str = "n", r: str = "r") -> DataFrame:
+    """A row per move and stage it crossed: ``o+1 .. n`` for a forward move, ``1 .. n``
+    for a reopening out of position ``r`` or a move from outside the pipeline."""
+    from .filters import filter_forward_moves
+    from .lookups import join_stage_name
+    oc, nc, rc = (F.coalesce(F.col(c), F.lit(0)) for c in (o, n, r))
+    moves = filter_forward_moves(moves.withColumn(o, oc).withColumn(n, nc).withColumn(r, rc), o, n, r)
+    rows = explode_stages(moves, stage_span(first_crossed_position(F.col(o), F.col(n), F.col(r)), F.col(n)))
+    return join_stage_name(rows, positions)
