@@ -361,3 +361,15 @@ def stage_reach_by_cohort(spark: SparkSession, location: str, pipeline_id: int =
     reached_c = F.coalesce("reached", F.lit(0)).cast("bigint")
     return out.select("cohort_week", "stage_id", "position", "leads", reached_c.alias("reached"),
                       (reached_c.cast("double") / F.col("leads")).alias("share"))
+
+
+def approx_distinct_leads_by_stage(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct leads per week, pipeline and stage of the edit log.
+
+    HyperLogLog++ sketches (relative error ``rsd``) are built map-side and
+    merged, so the cost stays one pass with a small fixed state per group;
+    small counts are exact.
+    """
+    log = _edits(spark, location)
+    return log.groupBy(week_monday("updated_at_dt").alias("week_start"), "pipeline_id", "status_id") \
+        .agg(F.approx_count_distinct("id", rsd).alias("approx_leads"))

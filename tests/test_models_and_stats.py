@@ -78,3 +78,17 @@ def test_loss_risk_beats_the_base_rate(spark):
     assert r["n"] == february > 0
     assert 0.0 <= r["lo"] and r["hi"] <= 1.0
     assert r["model"] <= r["base"]
+
+
+def test_approx_distinct_leads_within_tolerance(spark):
+    loc = data_dir("sf0.1")
+    got = history.approx_distinct_leads_by_stage(spark, loc)
+    log = load_table(spark, loc, "lead_changes")
+    exact = log.groupBy(F.trunc(F.to_date("updated_at_dt"), "week").alias("week_start"), "pipeline_id", "status_id") \
+        .agg(F.countDistinct("id").alias("exact"))
+    both = exact.join(got, ["week_start", "pipeline_id", "status_id"], "full_outer").collect()
+    assert all(r["exact"] is not None and r["approx_leads"] is not None for r in both)
+    errs = [abs(r["approx_leads"] - r["exact"]) / r["exact"] for r in both]
+    assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+    assert max(errs) <= 0.15
+    assert all(r["approx_leads"] == 1 for r in both if r["exact"] == 1)
