@@ -161,7 +161,9 @@ class Funnel:
     def branch_rows(self, weeks: Weeks, branches=("A", "B", "C", "D")) -> DataFrame:
         """Funnel rows with ``week_start`` and ``branch``, without the three report columns."""
         p = self.p
-        pre = self.pre_rows(weeks, branches).withColumn("lead_id", lead_key("id"))
+        # the pre-rows are used twice (as rows and for their lead ids), so they are
+        # computed once and kept in the shared checkpoint folder
+        pre = self.pre_rows(weeks, branches).withColumn("lead_id", lead_key("id")).checkpoint(eager=True)
         # only the report's leads are looked up: the lead list is first cut to their ids,
         # a join that adaptive execution broadcasts when the week's leads are few
         wanted = pre.select(F.col("lead_id").alias("_want")).where(F.col("_want").isNotNull()).distinct()

@@ -17,18 +17,22 @@ def _plan(df) -> str:
 
 def test_funnel_plan(spark):
     tables = CrmTables.load(spark, data_dir("sf0.001"))
-    rows = Funnel(tables, FunnelParams()).report_rows(Weeks.for_run_date("2024-01-24"))
-    plan = _plan(rows)
-    assert "EqualTo(pipeline_id,4410021)" in plan
-    assert "GreaterThanOrEqual(updated_at_dt,2024-01-15T00:00)" in plan
-    assert "LessThan(updated_at_dt,2024-01-22T00:00)" in plan
-    for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert slow not in plan
-    assert "BroadcastHashJoin" in plan
+    funnel = Funnel(tables, FunnelParams())
+    weeks = Weeks.for_run_date("2024-01-24")
+    scans = _plan(funnel.pre_rows(weeks))
+    assert "EqualTo(pipeline_id,4410021)" in scans
+    assert "GreaterThanOrEqual(updated_at_dt,2024-01-15T00:00)" in scans
+    assert "LessThan(updated_at_dt,2024-01-22T00:00)" in scans
+    assert "BroadcastHashJoin" in scans
+    report = _plan(funnel.report_rows(weeks))
+    for plan in (scans, report):
+        for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert slow not in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
     tables = CrmTables.load(spark, data_dir("sf0.001"))
-    rows = Funnel(tables, FunnelParams()).branch_rows(Weeks.for_run_date("2024-01-24"), ("A",))
+    rows = Funnel(tables, FunnelParams()).pre_rows(Weeks.for_run_date("2024-01-24"), ("A",))
     plan = _plan(rows)
-    assert "custom_fields" not in plan.split("ReadSchema: struct<id:string,pipeline_id:string,status_id")[1].split(">")[0]
+    schema = plan.split("ReadSchema: struct<id:string,pipeline_id:string,status_id")[1].split(">")[0]
+    assert "custom_fields" not in schema and "name" not in schema
