@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from ..config import FunnelParams, monday_of, report_week
 from ..functions.columns import (
-    funnel_type, key_to_string, lead_key, parse_int_or_null, quote_piece, ts_literal,
+    date_literal, funnel_type, key_to_string, lead_key, parse_int_or_null, quote_piece, ts_literal,
 )
 from ..session import shared_dir
 from ..sources.schemas import FUNNEL_COLUMNS
-from ..sources.tables import CrmTables
+from ..sources.tables import EDIT_DATE, CrmTables
 from .filters import (
     exclude_tagged, filter_carried_cohort, filter_forward_moves, filter_lost, filter_new_cohort,
     filter_pipeline, filter_report_weeks,
@@ -86,6 +86,14 @@ class Funnel:
         pipes = self.cat.hint(self.cat.pipelines.select(key_to_string("pipeline_id").alias("pipeline_id")))
         return log.join(pipes, "pipeline_id", "left_semi")
 
+    @staticmethod
+    def _week_slice(log: DataFrame, weeks: Weeks) -> DataFrame:
+        """A log cut to the report weeks' edit-date partitions, when it has them."""
+        if EDIT_DATE not in log.columns:
+            return log
+        days = F.col(EDIT_DATE).between(date_literal(weeks.first), date_literal(weeks.last + dt.timedelta(days=6)))
+        return log.where(days).drop(EDIT_DATE)
+
     def _positions(self) -> DataFrame:
         return self.cat.hint(self.cat.positions)
 
@@ -94,7 +102,7 @@ class Funnel:
     def new_progress_pre(self, weeks: Weeks) -> DataFrame:
         """Branch A: latest non-lost state of each new lead and its stage position."""
         p = self.p
-        log = self._scope(self.t.lead_changes.select(
+        log = self._scope(self._week_slice(self.t.lead_changes, weeks).select(
             "id", "pipeline_id", "status_id", "updated_at", "updated_at_dt", "created_at_dt"))
         log = filter_new_cohort(filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last)
         # the ceiling is part of the sort lookup, which makes the join drop other statuses
@@ -110,7 +118,7 @@ class Funnel:
         """Branch C: latest move per origin of each older lead, with the span of
         stages it crossed."""
         p = self.p
-        log = self._scope(self.t.status_changes.select(
+        log = self._scope(self._week_slice(self.t.status_changes, weeks).select(
             "id", "pipeline_id", "old_status_id", "status_id", "updated_at_dt", "created_at_dt"))
         log = filter_lost(log, p.lost_status, keep=False)
         log = filter_carried_cohort(filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last)
@@ -133,7 +141,7 @@ class Funnel:
 
     def _losses_pre(self, log: DataFrame, branch: str, weeks: Weeks) -> DataFrame:
         p = self.p
-        log = self._scope(log.select(
+        log = self._scope(self._week_slice(log, weeks).select(
             "id", "pipeline_id", "status_id", "updated_at_dt", "created_at_dt", "name", "custom_fields"))
         log = filter_report_weeks(filter_lost(log, p.lost_status, keep=True), weeks.first, weeks.last)
         cohort = filter_new_cohort if branch == "B" else filter_carried_cohort

@@ -236,9 +236,12 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--target", required=True, help="folder of the funnel fact table")
     ap.add_argument("--replace", action="store_true", help="replace the week instead of appending")
     ap.add_argument("--backfill", action="store_true", help="build every week of the log period")
+    ap.add_argument("--partitioned-logs", action="store_true",
+                    help="the logs are partitioned by update_date (as the ingest writes them); "
+                         "read only the report weeks' partitions")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("weekly-funnel").getOrCreate()
-    tables = CrmTables.load(spark, args.tables)
+    tables = CrmTables.load(spark, args.tables, edit_date_partitions=args.partitioned_logs)
     if args.backfill:
         backfill(spark, tables, args.target)
     else:

@@ -15,8 +15,10 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
-def check_schema(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
-    """Select the declared columns of ``df``; fail on a missing or mistyped one."""
+def check_schema(df: DataFrame, schema: T.StructType, table: str = "table",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select the declared columns of ``df`` (and those of ``keep`` it has); fail on a
+    missing or mistyped declared column."""
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
@@ -29,13 +31,23 @@ def check_schema(df: DataFrame, schema: T.StructType, table: str = "table") -> D
             )
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
-    return df.select([field.name for field in schema.fields])
+    extra = [c for c in keep if c in actual]
+    return df.select([field.name for field in schema.fields] + extra)
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one CRM table and check it against its declared schema."""
+# Partition column of logs written by the ingest jobs (the calendar date of the edit).
+EDIT_DATE = "update_date"
+
+
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
+               edit_date_partitions: bool = False) -> DataFrame:
+    """Read one CRM table and check it against its declared schema.
+
+    With ``edit_date_partitions`` a log's ``update_date`` partition column is
+    kept, so that filters on it prune whole partitions.
+    """
     df = spark.read.format(fmt).load(path)
-    return check_schema(df, TABLE_SCHEMAS[table], table)
+    return check_schema(df, TABLE_SCHEMAS[table], table, (EDIT_DATE,) if edit_date_partitions else ())
 
 
 def table_path(location: str, table: str) -> str:
@@ -72,21 +84,22 @@ class CrmTables:
     leads: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "CrmTables":
+    def load(cls, spark: SparkSession, location: str, edit_date_partitions: bool = False) -> "CrmTables":
         """Read all four tables from a folder holding ``<name>.parquet``."""
-        return cls(
-            lead_changes=scan_lead_changes(spark, table_path(location, "lead_changes")),
-            status_changes=scan_status_changes(spark, table_path(location, "status_changes")),
-            stages=scan_stages(spark, table_path(location, "stages")),
-            leads=scan_leads(spark, table_path(location, "leads")),
-        )
+        return cls.from_paths(spark, table_path(location, "lead_changes"), table_path(location, "status_changes"),
+                              table_path(location, "stages"), table_path(location, "leads"),
+                              edit_date_partitions)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, lead_changes: str, status_changes: str,
-                   stages: str, leads: str) -> "CrmTables":
+                   stages: str, leads: str, edit_date_partitions: bool = False) -> "CrmTables":
+        """Read the tables from their own locations. With ``edit_date_partitions``
+        the logs are expected as written by the ingest jobs (partitioned by
+        ``update_date``), and the funnel reads only the report weeks' partitions."""
         return cls(
-            lead_changes=scan_lead_changes(spark, lead_changes),
-            status_changes=scan_status_changes(spark, status_changes),
+            lead_changes=read_table(spark, lead_changes, "lead_changes", edit_date_partitions=edit_date_partitions),
+            status_changes=read_table(spark, status_changes, "status_changes",
+                                      edit_date_partitions=edit_date_partitions),
             stages=scan_stages(spark, stages),
             leads=scan_leads(spark, leads),
         )

@@ -105,3 +105,29 @@ def test_history_merged_batch_by_batch_equals_one_pass(spark):
         history = merge_status_history(history, seen, batch)
         history = spark.createDataFrame(history.collect(), history.schema)
     assert spark_bag(history) == spark_bag(status_intervals(log))
+
+
+def test_partitioned_logs_give_the_same_report_and_prune(spark):
+    from leadflow.config import LOG_FIRST_MONDAY
+    from leadflow.operators.funnel import Funnel, Weeks
+    from leadflow.plans.quality import ingest_log
+    from leadflow.sources.tables import CrmTables, table_path
+    from support import data_dir
+
+    location = data_dir("sf0.01")
+    base = tempfile.mkdtemp(prefix="run-partitioned-", dir="/tmp")
+    for table in ("lead_changes", "status_changes"):
+        ingest_log(spark, table_path(location, table), table, f"{base}/{table}", f"{base}/{table}_bad")
+    plain = CrmTables.load(spark, location)
+    split = CrmTables.from_paths(spark, f"{base}/lead_changes", f"{base}/status_changes",
+                                 table_path(location, "stages"), table_path(location, "leads"),
+                                 edit_date_partitions=True)
+    weeks = Weeks.of(LOG_FIRST_MONDAY + dt.timedelta(days=70), LOG_FIRST_MONDAY + dt.timedelta(days=84))
+    # the ingest sets aside rows without an edit or creation time; the funnel skips them anyway
+    want = spark_bag(Funnel(plain).report_rows(weeks))
+    got_df = Funnel(split).report_rows(weeks)
+    assert spark_bag(got_df) == want
+    assert sum(want.values()) > 0
+    for pre in (Funnel(split).new_progress_pre(weeks), Funnel(split).carried_losses_pre(weeks)):
+        plan = pre._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(update_date" in plan
