@@ -131,3 +131,36 @@ def test_partitioned_logs_give_the_same_report_and_prune(spark):
     for pre in (Funnel(split).new_progress_pre(weeks), Funnel(split).carried_losses_pre(weeks)):
         plan = pre._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(update_date" in plan
+
+
+def test_weekly_new_leads_are_final_once_and_drop_late_leads(spark):
+    from leadflow.streaming.jobs import read_log_stream, read_weekly_new_leads, start_weekly_new_leads
+
+    monday = dt.datetime(2024, 1, 1)
+
+    def edit(lead, pipeline, created_day, edited_day=None):
+        created = monday + dt.timedelta(days=created_day, hours=10)
+        edited = monday + dt.timedelta(days=edited_day if edited_day is not None else created_day, hours=11)
+        return (lead, pipeline, "1", str(int(edited.timestamp())), edited, created, "n", None, edited)
+
+    files = [
+        [edit("a", "p1", 0), edit("b", "p1", 2), edit("c", "p2", 3)],
+        # "a" again in another pipeline: it still counts once, in its first pipeline
+        [edit("a", "p2", 0, 5), edit("d", "p1", 8), edit("e", "p2", 9)],
+        [edit("f", "p1", 10), edit("b", "p1", 2, 12)],
+        # creation time far ahead: the watermark moves past both weeks above
+        [edit("z", "p1", 60)],
+        # a lead created weeks before the watermark arrives too late and is dropped
+        [edit("late", "p1", 1, 61)],
+    ]
+    source = tempfile.mkdtemp(prefix="run-wm-src-", dir="/tmp")
+    for k, part in enumerate(files):
+        df = spark.createDataFrame(part, LEAD_CHANGES).coalesce(1)
+        df.write.parquet(f"{source}/f{k}")
+    work = tempfile.mkdtemp(prefix="run-wm-", dir="/tmp")
+    query = start_weekly_new_leads(read_log_stream(spark, source, "lead_changes", files_per_trigger=1),
+                                   f"{work}/out", f"{work}/ck")
+    query.awaitTermination()
+    got = {(r.week_start, r.pipeline_id): r.new_leads for r in read_weekly_new_leads(spark, f"{work}/out").collect()}
+    week1, week2 = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
+    assert got == {(week1, "p1"): 2, (week1, "p2"): 1, (week2, "p1"): 2, (week2, "p2"): 1}
