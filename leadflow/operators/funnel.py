@@ -29,7 +29,7 @@ from ..config import FunnelParams, monday_of, report_week
 from ..functions.columns import (
     date_literal, funnel_type, key_to_string, lead_key, parse_int_or_null, quote_piece, ts_literal,
 )
-from ..session import shared_dir
+from ..session import materialize
 from ..sources.schemas import FUNNEL_COLUMNS
 from ..sources.tables import EDIT_DATE, CrmTables
 from .filters import (
@@ -171,10 +171,8 @@ class Funnel:
         """Funnel rows with ``week_start`` and ``branch``, without the three report columns."""
         p = self.p
         # the pre-rows are used twice (as rows and for their lead ids), so they are
-        # computed once and kept in the shared checkpoint folder
-        pre = self.pre_rows(weeks, branches).withColumn("lead_id", lead_key("id"))
-        shared_dir(pre.sparkSession)
-        pre = pre.checkpoint(eager=True)
+        # computed once and written to the shared folder
+        pre = materialize(self.pre_rows(weeks, branches).withColumn("lead_id", lead_key("id")), "funnel_pre_rows")
         # only the report's leads are looked up: the lead list is first cut to their ids,
         # a join that adaptive execution broadcasts when the week's leads are few
         wanted = pre.select(F.col("lead_id").alias("_want")).where(F.col("_want").isNotNull()).distinct()
