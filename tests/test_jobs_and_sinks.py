@@ -164,3 +164,40 @@ def test_weekly_new_leads_are_final_once_and_drop_late_leads(spark):
     got = {(r.week_start, r.pipeline_id): r.new_leads for r in read_weekly_new_leads(spark, f"{work}/out").collect()}
     week1, week2 = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
     assert got == {(week1, "p1"): 2, (week1, "p2"): 1, (week2, "p1"): 2, (week2, "p2"): 1}
+
+
+def test_hourly_entries_count_recaptured_and_very_late_moves_once(spark):
+    import random
+    from leadflow.sources.schemas import STATUS_CHANGES
+    from leadflow.streaming.jobs import read_stage_entries_hourly, write_entries_batch
+
+    rnd = random.Random(4)
+    base = dt.datetime(2024, 1, 1)
+    moves = []
+    for k in range(150):
+        t = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 40))
+        moves.append((f"L{rnd.randrange(30)}", "p1", "1", rnd.choice(["2", "3"]), t, base,
+                      rnd.choice([None, "n"]), rnd.choice([None, '"a"']), None))
+    # copies of a move captured at other times, in the same batch and in later ones
+    captured = []
+    for m in moves:
+        for c in range(rnd.choice([1, 1, 2, 3])):
+            captured.append(m[:-1] + (base + dt.timedelta(days=50 + c),))
+    rnd.shuffle(captured)
+    # a move into an hour 40 days older than everything else, arriving last
+    old = ("L0", "p1", "1", "2", base - dt.timedelta(days=40), base - dt.timedelta(days=41), None, None,
+           base + dt.timedelta(days=90))
+    batches = [captured[i::3] for i in range(3)] + [[old]]
+    work = tempfile.mkdtemp(prefix="run-hourly-", dir="/tmp")
+    for batch_id, part in enumerate(batches):
+        write_entries_batch(spark.createDataFrame(part, STATUS_CHANGES), batch_id, f"{work}/out", f"{work}/moves")
+        if batch_id == 1:  # the same batch run again after a failure
+            write_entries_batch(spark.createDataFrame(part, STATUS_CHANGES), batch_id, f"{work}/out", f"{work}/moves")
+    want = collections.defaultdict(set)
+    for m in set(moves) | {old[:-1] + (None,)}:
+        hour = m[4].replace(minute=0, second=0, microsecond=0)
+        want[(hour, m[1], m[3])].add(m)
+    want = {k: (len(v), len({m[0] for m in v})) for k, v in want.items()}
+    got = {(r.window_start, r.pipeline_id, r.status_id): (r.entries, r.leads)
+           for r in read_stage_entries_hourly(spark, f"{work}/out").collect()}
+    assert got == want
