@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..config import LOG_FIRST_MONDAY, LOG_LAST_MONDAY, FunnelParams, mondays, report_week
 from ..functions.columns import date_literal, week_monday
 from ..operators.funnel import Funnel, Weeks, branch_report
-from ..session import path_exists, scratch_path
+from ..session import apply_scale_settings, path_exists, scratch_path
 from ..sources.sinks import FunnelTable, export_week_csv, read_week_csv
 from ..sources.tables import CrmTables
 
@@ -241,6 +241,7 @@ def main(argv: list[str] | None = None) -> None:
                          "read only the report weeks' partitions")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("weekly-funnel").getOrCreate()
+    apply_scale_settings(spark)
     tables = CrmTables.load(spark, args.tables, edit_date_partitions=args.partitioned_logs)
     if args.backfill:
         backfill(spark, tables, args.target)

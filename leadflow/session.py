@@ -33,6 +33,34 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/leadflow/{job}/{uuid.uuid4().hex}"
 
 
+# Settings for large inputs. Adaptive execution coalesces the shuffle partitions
+# down to the advisory size, splits skewed join partitions (one lead may hold a
+# large share of a log), and turns joins with a small runtime side into
+# broadcasts; shuffle.partitions is the ceiling it starts from.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+
+def apply_scale_settings(spark: SparkSession, settings: dict[str, str] = SCALE_SETTINGS) -> dict[str, str]:
+    """Set each of ``settings`` that the session leaves unset; return those set.
+
+    Values given in ``spark-defaults.conf``, on the command line or earlier in
+    the session are kept.
+    """
+    applied = {}
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

@@ -36,3 +36,16 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(rows)
     schema = plan.split("ReadSchema: struct<id:string,pipeline_id:string,status_id")[1].split(">")[0]
     assert "custom_fields" not in schema and "name" not in schema
+
+
+def test_scale_settings_fill_only_unset_keys(spark):
+    from leadflow.session import apply_scale_settings
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    try:
+        applied = apply_scale_settings(spark, {"spark.sql.files.maxPartitionBytes": "256m",
+                                               "spark.sql.adaptive.skewJoin.enabled": "true"})
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+        assert "spark.sql.files.maxPartitionBytes" not in applied
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
