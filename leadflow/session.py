@@ -61,18 +61,6 @@ def apply_scale_settings(spark: SparkSession, settings: dict[str, str] = SCALE_S
     return applied
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and read it back.
-
-    This cuts the lineage like ``checkpoint()``, but computes the rows once
-    (a checkpoint without a cache computes them again to save them) and gives
-    later readers column pruning and file statistics.
-    """
-    path = scratch_path(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
