@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -54,8 +55,10 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark deletes them once the driver has collected the objects that stand for them, which can
     otherwise take half an hour.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first round frees may hold on to more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)  # the files go in the background
 
 
 def read_corpus(spark: SparkSession, tables: str, name: str) -> DataFrame:

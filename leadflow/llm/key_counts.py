@@ -28,25 +28,42 @@ def blocks_for(rows: int, least: int) -> int:
     return max(least, rows // DOCS_PER_BLOCK + 1)
 
 
+def _packed(keys: np.ndarray, skip: int, width: int) -> np.ndarray:
+    """The ``width`` highest bytes of each key below its first ``skip`` bits, which the slice stands for."""
+    keys = keys << np.uint64(skip) >> np.uint64(64 - 8 * width)
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :width])
+
+
+def _unpacked(data: pa.Scalar, width: int) -> np.ndarray:
+    packed = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, width)
+    keys = np.zeros((len(packed), 8), np.uint8)
+    keys[:, :width] = packed
+    return keys.view(np.uint64).ravel()
+
+
 def ask_corpus(texts: DataFrame, blocks: int,
                send: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
                merge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, list[int]]],
-               number: str, answer: str) -> DataFrame:
+               number: str, answer: str, width: int) -> DataFrame:
     """Steps 1 and 2 for ``texts``, which has an int column ``block``.
 
     ``send`` returns a block's distinct keys in rising order and a number for each, of numpy type ``number``.
     ``merge`` gets the keys of a slice from one block after another, with their numbers, and returns an answer
     for each, of type ``answer``, and totals of the slice. Returns ``block``, ``slice``, ``answers`` (see
     :func:`answers_of`) and ``totals``, the same for all rows of a slice.
+
+    ``width`` is how many bytes of a key travel, besides the bits that its slice stands for. Keys that differ
+    only below that count as equal. ``merge`` gets keys of 8 * ``width`` bits.
     """
     slices = 1 << max(blocks - 1, 1).bit_length()
-    shift = np.uint64(64 - (slices.bit_length() - 1))
+    skip = slices.bit_length() - 1
+    shift = np.uint64(64 - skip)
 
     def sent(table: pa.Table) -> pa.Table:
         keys, numbers = send(table)
         edges = np.searchsorted(keys >> shift, np.arange(slices + 1, dtype=np.uint64))
         block = table.column("block")[0].as_py()
-        numbers = numbers.astype(number)
+        numbers, keys = numbers.astype(number), _packed(keys, skip, width)
         return pa.table({
             "slice": pa.array(range(slices), pa.int32()), "block": pa.array([block] * slices, pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
@@ -54,7 +71,7 @@ def ask_corpus(texts: DataFrame, blocks: int,
 
     def answered(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")]
+        keys = [_unpacked(x, width) for x in table.column("keys")]
         numbers = [np.frombuffer(x.as_buffer(), number) for x in table.column("numbers")]
         answers, totals = merge(np.concatenate(keys), np.concatenate(numbers))
         answers, edges = answers.astype(answer), np.cumsum([0, *map(len, keys)])

@@ -34,8 +34,7 @@ _END = np.uint64(0x5851F42D4C957F2D)
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of each token and of each pair with the token before it, and the token's text.
 
-    A text's tokens are its words in lower case and one end; the first word follows an end. Keys of single
-    tokens are odd and those of pairs even.
+    A text's tokens are its words in lower case and one end; the first word follows an end.
     """
     tokens, owners, texts = [], [], 0
     for part in groups(batch):
@@ -48,7 +47,7 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     token = np.concatenate(tokens)
     before = np.concatenate([[_END], token[:-1]])
     pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
-    return token | np.uint64(1), pair & ~np.uint64(1), np.concatenate(owners)
+    return token, pair, np.concatenate(owners)
 
 
 def _rows(table: pa.Table) -> pa.RecordBatch:
@@ -56,18 +55,22 @@ def _rows(table: pa.Table) -> pa.RecordBatch:
 
 
 def _send(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's keys with twice their count in training texts, and one more for single tokens."""
     batch = _rows(table)
     token, pair, owner = _tokens(batch)
     trains = np.asarray(batch.column("trains"))[owner]
     keys, _, group = grouped(np.concatenate([token, pair]))
-    return keys, np.bincount(group, np.concatenate([trains, trains]), len(keys))
+    numbers = 2 * np.bincount(group, np.concatenate([trains, trains]), len(keys)).astype(np.int64)
+    single = np.zeros(len(keys), bool)
+    single[group[: len(token)]] = True
+    return keys, numbers + single
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
+def _merge(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """The count of each key in all blocks; the slice's number of training tokens, and of distinct ones."""
-    distinct_keys, _, group = grouped(keys)
-    sums = np.bincount(group, counts, len(distinct_keys)).astype(np.int64)
-    single = sums[(distinct_keys & np.uint64(1)).astype(bool)]
+    distinct_keys, first, group = grouped(keys)
+    sums = np.bincount(group, numbers >> 1, len(distinct_keys)).astype(np.int64)
+    single = sums[numbers[first] % 2 == 1]
     return sums[group], [int(single.sum()), int((single > 0).sum())]
 
 
@@ -77,7 +80,7 @@ def _counts(batch: pa.RecordBatch, answers: pa.Table) -> tuple[np.ndarray, np.nd
     _, _, group = grouped(np.concatenate([token, pair]))
     found = answers_of(answers, "u4").astype(np.int64)[group]
     count, pairs = found[: len(token)], found[len(token) :]
-    ends = np.flatnonzero(token == (_END | np.uint64(1)))
+    ends = np.flatnonzero(token == _END)
     return count, np.concatenate([count[ends[:1]], count[:-1]]), pairs, owner
 
 
@@ -129,7 +132,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "text" and c.lower() not in names]
     texts = docs.select(F.struct(*rest).alias("row"), "text", F.coalesce(trains, F.lit(False)).alias("trains"),
                         F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int").alias("block"))
-    answers = stored(ask_corpus(texts, blocks, _send, _merge, "u4", "u4"), "ngram-counts")
+    answers = stored(ask_corpus(texts, blocks, _send, _merge, "u4", "u4", width=6), "ngram-counts")
     release_shuffles(docs.sparkSession)
     slices = answers.groupBy("slice").agg(F.first("totals").alias("totals"))
     total = slices.agg(F.sum(F.col("totals")[0]).alias("tokens"), F.sum(F.col("totals")[1]).alias("distinct")).first()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .batches import partitions, read_corpus
+from .batches import partitions, read_corpus, release_shuffles, stored
 from .key_counts import answers_of, ask_corpus, blocks_for
 from .words import Words, distinct, find_words, grouped, groups, sorting, windows
 
@@ -118,7 +118,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         return pa.table(columns | {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                                    "removed": pa.array(spans, pa.list_(_SPAN))})
 
-    answers = ask_corpus(texts, blocks, send, _seen_before, "u1", "?")
+    answers = stored(ask_corpus(texts, blocks, send, _seen_before, "u1", "?", width=7), "passage-windows")
+    release_shuffles(docs.sparkSession)
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         finish, StructType(list(docs.schema) + list(new)))
 
