@@ -131,7 +131,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     blocks = blocks_for(docs.count(), partitions(docs.sparkSession))
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "text" and c.lower() not in names]
     texts = docs.select(F.struct(*rest).alias("row"), "text", F.coalesce(trains, F.lit(False)).alias("trains"),
-                        F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int").alias("block"))
+                        F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int").alias("block"))
     answers = stored(ask_corpus(texts, blocks, _send, _merge, "u4", "u4", width=6), "ngram-counts")
     release_shuffles(docs.sparkSession)
     slices = answers.groupBy("slice").agg(F.first("totals").alias("totals"))
