@@ -5,9 +5,11 @@ candidate pair is verified on the full n-gram sets. Texts with equal sets count
 a text that was copied a million times is compared once.
 
 A band's bucket may hold thousands of variants of one text, and their pairs would grow with the square of
-that. So each member is first compared with the bucket's smallest id only, and what is alike is grouped.
-Only members that this leaves outside the group of their bucket's smallest id are then compared with the
-members of other groups. Pairs within a group are already joined; no pair between groups is left out.
+that. So each member is first compared with one other only: the bucket's smallest id, and then the member
+that has the most links by now, which tends to be the text that the others were made from. What is alike is
+grouped. Only members that this leaves outside the group of that text are compared with the members of
+other groups, within the join, which returns what is alike and not the pairs. Pairs within a group are
+already joined; no pair between groups is left out.
 """
 
 from __future__ import annotations
@@ -95,11 +97,11 @@ def ngram_sets(docs: DataFrame, ngram_words: int) -> DataFrame:
                 words = find_words(part.column("text"))
                 hashes, owner = _ngrams(words, ngram_words)
                 edges = np.searchsorted(owner, np.arange(words.texts + 1))
-                sets = [distinct(hashes[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())],
+                sets = [distinct(hashes[a:b]).view(np.int64) for a, b in zip(edges[:-1], edges[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
                                                  ["doc_id", "ngrams"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ngrams binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ngrams array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -108,8 +110,7 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             scores = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+                both = np.sort(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]))
                 common = int((both[1:] == both[:-1]).sum())
                 scores.append(common / (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(scores, pa.float64())],
@@ -139,28 +140,44 @@ def join_alike(docs: DataFrame, ngram_words: int = NGRAM_WORDS, similarity: floa
     texts = stored(texts.select("content", F.col("doc_id").alias("text_id"), "bands"), "alike-texts")
     banded = texts.select("text_id", F.explode("bands").alias("band"))
     smallest = banded.groupBy("band").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("members"))
-    buckets = stored(banded.join(smallest.where("members > 1").hint("merge"), "band"), "alike-buckets")
-    pairs = stored(buckets.where("first < text_id").select(
-        F.col("first").alias("a"), F.col("text_id").alias("b")).distinct(), "alike-pairs")
-
+    buckets = stored(banded.join(smallest.where("members > 1").hint("merge"), "band").drop("members"), "alike-buckets")
     wanted = buckets.select(F.col("text_id").alias("doc_id")).distinct()
     sets = stored(ngram_sets(docs.join(wanted.hint("merge"), "doc_id", "left_semi"), ngram_words).dropDuplicates(
         ["doc_id"]), "alike-sets")
     release_shuffles(spark)
+
+    def with_first(buckets: DataFrame) -> DataFrame:
+        """The pairs of each member and the first of its bucket."""
+        return buckets.where("first != text_id").select(
+            F.least("first", "text_id").alias("a"), F.greatest("first", "text_id").alias("b")).distinct()
+
+    pairs = stored(with_first(buckets), "alike-pairs")
     links = stored(verified(pairs, sets, similarity), "alike-links")
-    found = stored(group_links(links.select("a", "b")), "alike-groups")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").count()
+    central = buckets.join(degrees, "text_id", "left").groupBy("band").agg(
+        F.max(F.struct(F.coalesce("count", F.lit(0)), -F.col("text_id"))).alias("most"))
+    buckets = stored(buckets.select("band", "text_id").join(
+        central.select("band", (-F.col("most")["col2"]).alias("first")).hint("merge"), "band"), "alike-buckets")
+    more = stored(with_first(buckets).join(pairs, ["a", "b"], "left_anti"), "alike-pairs")
+    links = stored(links.unionByName(verified(more, sets, similarity)), "alike-links")
 
-    label = F.coalesce("group", "text_id")
-    labelled = buckets.join(found.withColumnRenamed("id", "text_id"), "text_id", "left").withColumn("own", label).drop("group")
-    leaders = found.withColumnsRenamed({"id": "first", "group": "leading"})
-    labelled = stored(labelled.join(leaders, "first", "left").withColumn(
-        "leading", F.coalesce("leading", "first")), "alike-labelled")
+    found = stored(group_links(links.select("a", "b")), "alike-groups")
+    labelled = buckets.select("first", "text_id").distinct().join(
+        found.withColumnsRenamed({"id": "text_id", "group": "own"}), "text_id", "left").join(
+        found.withColumnsRenamed({"id": "first", "group": "leading"}), "first", "left")
+    labelled = stored(labelled.select("first", "text_id", F.coalesce("own", "text_id").alias("own"),
+                                      F.coalesce("leading", "first").alias("leading")), "alike-labelled")
     outside = labelled.where("own != leading")
-    others = labelled.select("band", F.col("text_id").alias("other"), F.col("own").alias("theirs"))
-    rest = outside.join(others, "band").where("own != theirs").select(
-        F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
-    rest = rest.join(pairs, ["a", "b"], "left_anti")
-    links = stored(links.unionByName(verified(rest, sets, similarity)), "alike-all-links")
+    members = labelled.join(outside.select("first").distinct(), "first", "left_semi")
+    x, y = (sets.select(F.col("doc_id").alias(name), F.col("ngrams").alias(f"{name}_ngrams")) for name in ("a", "b"))
+    outside = outside.select("first", F.col("text_id").alias("a"), F.col("own").alias("a_group")).join(x.hint("merge"), "a")
+    members = members.select("first", F.col("text_id").alias("b"), F.col("own").alias("b_group")).join(y.hint("merge"), "b")
+    common = F.size(F.array_intersect("a_ngrams", "b_ngrams"))
+    score = common / (F.size("a_ngrams") + F.size("b_ngrams") - common)
+    alike = (F.col("a_group") != F.col("b_group")) & (score >= similarity)
+    rest = outside.alias("o").join(members.alias("m").hint("merge"), (F.col("o.first") == F.col("m.first")) & alike).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), score.alias("score")).distinct()
+    links = stored(links.unionByName(rest), "alike-links")
     classes = group_links(links.select("a", "b")).select(F.col("id").alias("text_id"), F.col("group").alias("class_id"))
 
     members = signed.select("doc_id", "content").join(texts.select("content", "text_id"), "content", "left").withColumn(
