@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-INT_TEXT = r"^ *-?[0-9]+ *$"
+# \z, unlike $, does not accept a newline at the end
+DIGITS = r"^[0-9]+\z"
+INT_TEXT = r"^ *-?[0-9]+ *\z"
 
 
 def col(c: str | Column) -> Column:
@@ -77,7 +78,19 @@ def funnel_type(updated_ts: str | Column, created_ts: str | Column) -> Column:
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Seconds from ``earlier`` to ``later`` as a double (timestamp_ntz inputs)."""
-    return F.timestamp_diff("MICROSECOND", col(earlier), col(later)) / F.lit(1e6)
+    return micros_between(later, earlier) / F.lit(1e6)
+
+
+def micros_between(later: str | Column, earlier: str | Column) -> Column:
+    """Whole microseconds from ``earlier`` to ``later`` on the wall clock (timestamp_ntz inputs).
+
+    ``timestamp_diff`` would read both in the session's time zone and lose or gain
+    an hour when its clocks change.
+    """
+    gap = col(later) - col(earlier)
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = ((days.cast("bigint") * 24 + hours) * 60 + minutes) * 60_000_000
+    return whole + (seconds * 1_000_000).cast("bigint")
 
 
 def split_tags(tags: str | Column) -> Column:

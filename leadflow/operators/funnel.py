@@ -202,9 +202,9 @@ class Funnel:
             "lead_name", "tags", "custom_fields", "week_start",
         )
 
-    def report_rows(self, weeks: Weeks) -> DataFrame:
+    def report_rows(self, weeks: Weeks, branches=("A", "B", "C", "D")) -> DataFrame:
         """All 13 report columns for every week in ``weeks``."""
-        return add_report_columns(self.branch_rows(weeks), self.p.reason_token)
+        return add_report_columns(self.branch_rows(weeks, branches), self.p.reason_token)
 
 
 def union_branches(parts: list[DataFrame]) -> DataFrame:

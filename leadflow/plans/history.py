@@ -20,11 +20,10 @@ from ..operators.stages import stage_positions
 from ..session import bounded_broadcast
 from ..sources.tables import load_table
 
-# Orders of a lead's edits used by the reports (ties only between identical rows).
-EDIT_ORDER = ["updated_at_dt", "ts_captured", "status_id", "pipeline_id", "updated_at",
-              "created_at_dt", "name", "custom_fields"]
-STATE_ORDER = ["updated_at_dt", "ts_captured", "pipeline_id", "status_id", "updated_at",
-               "created_at_dt", "name", "custom_fields"]
+# Orders of a lead's edits used by the reports. Rows that are equal in all four
+# columns give the same output, so the wide columns need not be read.
+EDIT_ORDER = ["updated_at_dt", "ts_captured", "status_id", "pipeline_id"]
+STATE_ORDER = ["updated_at_dt", "ts_captured", "pipeline_id", "status_id"]
 SNAPSHOT_AT = dt.datetime(2024, 1, 21, 23, 59, 59)
 LOG_END = dt.datetime(2024, 3, 31, 23, 59, 59)
 LOG_FIRST_DAY = dt.date(2023, 10, 2)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import LOST_STATUS, MAIN_PIPELINE, WON_STATUS
-from ..functions.columns import week_monday
+from ..functions.columns import micros_between, week_monday
 from ..operators.stages import stage_positions
 from ..session import bounded_broadcast
 from ..sources.tables import load_table
@@ -70,8 +70,8 @@ def _absorb(counts: pd.DataFrame) -> pd.DataFrame:
     """Least non-negative absorption probabilities of one pipeline's move counts.
 
     ``counts`` holds every stage (``src`` with ``dst`` NULL and ``c`` 0 for
-    stages without moves) and ``c(src, dst)``. Repeated substitution from zero
-    converges to the least solution; it is run until it stops changing.
+    stages without moves) and ``c(src, dst)``. Stages that cannot reach won or
+    lost have probability 0; for all others the linear system has one solution.
     """
     stages = sorted(set(counts["src"]) | set(counts["dst"].dropna()))
     ix = {s: i for i, s in enumerate(stages)}
@@ -88,15 +88,14 @@ def _absorb(counts: pd.DataFrame) -> pd.DataFrame:
             q[i] = c[i] / out_moves[i]
     win = np.array([1.0 if s == WON_STATUS else 0.0 for s in stages])
     lost = np.array([1.0 if s == LOST_STATUS else 0.0 for s in stages])
-    transient = np.array([s not in absorbing for s in stages])
-    pw, pl = np.zeros(k), np.zeros(k)
-    for _ in range(1_000_000):
-        nw = np.where(transient, q @ np.where(transient, pw, win), win)
-        nl = np.where(transient, q @ np.where(transient, pl, lost), lost)
-        if np.allclose(nw, pw, rtol=0, atol=1e-15) and np.allclose(nl, pl, rtol=0, atol=1e-15):
-            pw, pl = nw, nl
-            break
-        pw, pl = nw, nl
+    ends = win + lost > 0
+    reaches = ends.copy()
+    for _ in range(k):
+        reaches |= (q[:, reaches] > 0).any(axis=1)
+    solve = reaches & ~ends
+    pw, pl = win.copy(), lost.copy()
+    inner = np.eye(int(solve.sum())) - q[np.ix_(solve, solve)]
+    pw[solve], pl[solve] = np.linalg.solve(inner, np.stack([q[solve] @ win, q[solve] @ lost], axis=1)).T
     rows = [(s, int(out_moves[i]), float(pw[i]) if out_moves[i] > 0 else 0.0,
              float(pl[i]) if out_moves[i] > 0 else 0.0)
             for s, i in ix.items() if s not in absorbing]
@@ -145,19 +144,19 @@ def reopen_outcomes(spark: SparkSession, location: str, horizon_days: int = REOP
     terminal = F.col("status_id").isin(WON_STATUS, LOST_STATUS)
     ev = moves.where(reopen | terminal).select(
         "id", "pipeline_id", "status_id", "updated_at_dt", reopen.alias("is_reopen"), terminal.alias("is_terminal"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         F.col("updated_at_dt")).alias("_us"))
+        micros_between("updated_at_dt", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("_us"))
     ev = ev.withColumn("_b", F.floor(F.col("_us") / F.lit(3_600_000_000)))
     term = F.when(F.col("is_terminal"), F.struct(F.col("updated_at_dt").alias("ts"), F.col("status_id").alias("to")))
-    later_in_bucket = Window.partitionBy("id", "_b").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    later_in_bucket = Window.partitionBy("id", "_b").orderBy(F.col("_us").desc()) \
+        .rangeBetween(Window.unboundedPreceding, -1)  # grows row by row; a frame up to the end would start anew
     ev = ev.withColumn("_next_here", F.min(term).over(later_in_bucket))
     buckets = ev.groupBy("id", "_b").agg(F.min(term).alias("_first_term"))
-    later_buckets = Window.partitionBy("id").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later_buckets = Window.partitionBy("id").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(F.col("id").alias("_k"), F.col("_b").alias("_kb"),
                              F.min("_first_term").over(later_buckets).alias("_next_later"))
     out = ev.where("is_reopen").join(buckets, (F.col("id") == F.col("_k")) & (F.col("_b") == F.col("_kb")))
     nxt = F.coalesce(F.col("_next_here"), F.col("_next_later"))
-    days = F.timestamp_diff("MICROSECOND", F.col("updated_at_dt"), nxt["ts"]) / F.lit(86400e6)
+    days = micros_between(nxt["ts"], "updated_at_dt") / F.lit(86400e6)
     in_time = nxt.isNotNull() & (days <= F.lit(float(horizon_days)))
     outcome = F.when(in_time & (nxt["to"] == F.lit(WON_STATUS)), F.lit("won")) \
         .when(in_time, F.lit("lost_again")).otherwise(F.lit("open"))

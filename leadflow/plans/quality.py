@@ -50,7 +50,7 @@ def ingest_log(spark: SparkSession, source: str, table: str, target: str, quaran
 
 def _ingested(spark: SparkSession, location: str, table: str) -> DataFrame:
     base = scratch_path(spark, f"ingest_{table}")
-    ingest_log(spark, table_path(location, table), table, f"{base}/valid", f"{base}/quarantine")
+    ingest_log(spark, table_path(spark, location, table), table, f"{base}/valid", f"{base}/quarantine")
     schema = T.StructType(LOG_SCHEMAS[table].fields + [T.StructField("update_date", T.DateType())])
     return spark.read.schema(schema).parquet(f"{base}/valid").select([f.name for f in schema.fields])
 
@@ -210,9 +210,15 @@ def same_second_conflicts(spark: SparkSession, location: str) -> DataFrame:
 # -- custom fields -------------------------------------------------------------------
 
 def parsed_fields(custom_fields: str | Column) -> Column:
-    """The ``fields`` array of the custom-field JSON; NULL for invalid JSON."""
+    """The ``fields`` array of the custom-field JSON; NULL for invalid JSON.
+
+    The text is read as the one element of an array, so that text after a valid
+    object makes it invalid.
+    """
     c = F.col(custom_fields) if isinstance(custom_fields, str) else custom_fields
-    return F.from_json(c, CUSTOM_FIELDS_SCHEMA, {"mode": "PERMISSIVE"})["fields"]
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(CUSTOM_FIELDS_SCHEMA),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.element_at(found, 1)["fields"])
 
 
 def json_field_value(custom_fields: str | Column, field_name: str) -> Column:

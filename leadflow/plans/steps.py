@@ -39,19 +39,19 @@ def _funnel(spark: SparkSession, location: str) -> Funnel:
 # -- scans and sinks --------------------------------------------------------------
 
 def scan_lead_changes_step(spark: SparkSession, location: str) -> DataFrame:
-    return scan_lead_changes(spark, table_path(location, "lead_changes"))
+    return scan_lead_changes(spark, table_path(spark, location, "lead_changes"))
 
 
 def scan_status_changes_step(spark: SparkSession, location: str) -> DataFrame:
-    return scan_status_changes(spark, table_path(location, "status_changes"))
+    return scan_status_changes(spark, table_path(spark, location, "status_changes"))
 
 
 def scan_stages_step(spark: SparkSession, location: str) -> DataFrame:
-    return scan_stages(spark, table_path(location, "stages"))
+    return scan_stages(spark, table_path(spark, location, "stages"))
 
 
 def scan_leads_step(spark: SparkSession, location: str) -> DataFrame:
-    return scan_leads(spark, table_path(location, "leads"))
+    return scan_leads(spark, table_path(spark, location, "leads"))
 
 
 def append_funnel(spark: SparkSession, location: str) -> DataFrame:

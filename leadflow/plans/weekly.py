@@ -48,10 +48,18 @@ def run_weekly_job(spark: SparkSession, run_date, tables: CrmTables, target: str
 PROGRESS_SCHEMA = T.StructType([T.StructField("week_start", T.DateType(), False)])
 
 
+def logged_weeks(tables: CrmTables) -> tuple[dt.date, dt.date] | None:
+    """The Mondays of the first and last week with an edit or a move; None for empty logs."""
+    both = tables.lead_changes.select("updated_at_dt").unionByName(tables.status_changes.select("updated_at_dt"))
+    first, last = both.agg(week_monday(F.min("updated_at_dt")), week_monday(F.max("updated_at_dt"))).first()
+    return None if first is None else (first, last)
+
+
 def backfill(spark: SparkSession, tables: CrmTables, target: str,
-             first=LOG_FIRST_MONDAY, last=LOG_LAST_MONDAY, weeks_per_step: int = 9,
+             first: dt.date | None = None, last: dt.date | None = None, weeks_per_step: int = 9,
              params: FunnelParams = FunnelParams(), progress: str | None = None) -> list[dt.date]:
-    """Build the funnel table for every week from ``first`` to ``last``.
+    """Build the funnel table for every week from ``first`` to ``last``, by default
+    all weeks that the logs cover.
 
     Weeks are computed ``weeks_per_step`` at a time in one plan each (the week
     is a grouping key). After a step's partitions are replaced, its weeks are
@@ -63,6 +71,11 @@ def backfill(spark: SparkSession, tables: CrmTables, target: str,
     done: set[dt.date] = set()
     if path_exists(spark, progress):
         done = {r[0] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress).collect()}
+    if first is None or last is None:
+        covered = logged_weeks(tables)
+        if covered is None:
+            return []
+        first, last = first or covered[0], last or covered[1]
     todo = [w for w in mondays(first, last) if w not in done]
     table = FunnelTable(spark, target)
     funnel = Funnel(tables, params)
@@ -76,33 +89,32 @@ def backfill(spark: SparkSession, tables: CrmTables, target: str,
     return todo
 
 
-def stale_weeks(tables: CrmTables, first=LOG_FIRST_MONDAY, last=LOG_LAST_MONDAY) -> DataFrame:
+def stale_weeks(tables: CrmTables, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Weeks with a logged row captured at or after the week's report time
-    (the Tuesday after its Sunday, 00:00)."""
+    (the Tuesday after its Sunday, 00:00), from ``first`` to ``last`` if given."""
     def late(log: DataFrame) -> DataFrame:
         return (log.select(week_monday("updated_at_dt").alias("week_start"), "ts_captured")
                 .where(F.col("ts_captured") >= F.date_add("week_start", 8).cast("timestamp_ntz"))
                 .select("week_start"))
     both = late(tables.lead_changes).unionByName(late(tables.status_changes))
-    return (both.where(F.col("week_start").between(date_literal(first), date_literal(last)))
-            .distinct())
-
-
-def late_week_rows(tables: CrmTables, params: FunnelParams = FunnelParams()) -> tuple[DataFrame, list[dt.date]]:
-    """Report rows of every stale week, and the list of those weeks."""
-    weeks = sorted(r[0] for r in stale_weeks(tables).collect())
-    if not weeks:
-        empty = Funnel(tables, params).report_rows(Weeks.of(LOG_FIRST_MONDAY)).limit(0)
-        return empty, []
-    rows = Funnel(tables, params).report_rows(Weeks.of(weeks[0], weeks[-1]))
-    return rows.where(F.col("week_start").isin([date_literal(w) for w in weeks])), weeks
+    if first is not None:
+        both = both.where(F.col("week_start") >= date_literal(first))
+    if last is not None:
+        both = both.where(F.col("week_start") <= date_literal(last))
+    return both.distinct()
 
 
 def refresh_late_weeks(spark: SparkSession, tables: CrmTables, target: str,
-                       params: FunnelParams = FunnelParams()) -> list[dt.date]:
-    """Recompute and replace exactly the stale weeks' partitions of the table."""
-    rows, weeks = late_week_rows(tables, params)
+                       params: FunnelParams = FunnelParams(), first: dt.date | None = None,
+                       last: dt.date | None = None) -> list[dt.date]:
+    """Recompute and replace exactly the stale weeks' partitions of the table.
+
+    Looks at all weeks of the logs, or at those from ``first`` to ``last``.
+    """
+    weeks = sorted(r[0] for r in stale_weeks(tables, first, last).collect())
     if weeks:
+        rows = Funnel(tables, params).report_rows(Weeks.of(weeks[0], weeks[-1]))
+        rows = rows.where(F.col("week_start").isin([date_literal(w) for w in weeks]))
         FunnelTable(spark, target).replace_weeks(rows, weeks)
     return weeks
 
@@ -125,22 +137,29 @@ def carried_lead_losses(spark: SparkSession, location: str, run_date=RUN_DATE) -
     return branch_report(CrmTables.load(spark, location), run_date, "D")
 
 
-def weekly_funnel(spark: SparkSession, location: str, run_date=RUN_DATE,
-                  params: FunnelParams = FunnelParams()) -> DataFrame:
-    """The week's report rows (the job ``run_weekly_job`` appends them)."""
+def week_rows(spark: SparkSession, location: str, run_date=RUN_DATE,
+              params: FunnelParams = FunnelParams()) -> DataFrame:
+    """The report rows of one week, not written anywhere."""
     w0, _ = report_week(run_date)
     return Funnel(CrmTables.load(spark, location), params).report_rows(Weeks.of(w0))
 
 
+def weekly_funnel(spark: SparkSession, location: str, run_date=RUN_DATE) -> DataFrame:
+    """Run the weekly job on a new funnel table and read the week back from it."""
+    target = scratch_path(spark, "weekly_funnel")
+    week = run_weekly_job(spark, run_date, CrmTables.load(spark, location), target)
+    return FunnelTable(spark, target).read().where(F.col("week_start") == date_literal(week))
+
+
 def weekly_funnel_any_tag(spark: SparkSession, location: str, run_date=RUN_DATE) -> DataFrame:
     """The report with the stricter tag rule: either excluded tag drops a lead."""
-    return weekly_funnel(spark, location, run_date, FunnelParams(tag_match="any"))
+    return week_rows(spark, location, run_date, FunnelParams(tag_match="any"))
 
 
 def weekly_funnel_all_funnels(spark: SparkSession, location: str, run_date=RUN_DATE) -> DataFrame:
     """The report for every pipeline of the catalog at once, each with its own
     stage order and reopening position."""
-    return weekly_funnel(spark, location, run_date, FunnelParams(pipeline_id=None))
+    return week_rows(spark, location, run_date, FunnelParams(pipeline_id=None))
 
 
 def funnel_rows_all_weeks(spark: SparkSession, location: str,
@@ -153,14 +172,15 @@ def funnel_rows_all_weeks(spark: SparkSession, location: str,
 def funnel_backfill(spark: SparkSession, location: str) -> DataFrame:
     """Backfill a new funnel table under the shared folder and read it back."""
     target = scratch_path(spark, "funnel_backfill")
-    backfill(spark, CrmTables.load(spark, location), target)
+    backfill(spark, CrmTables.load(spark, location), target, LOG_FIRST_MONDAY, LOG_LAST_MONDAY)
     return FunnelTable(spark, target).read()
 
 
 def late_week_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """Rows of the weeks whose inputs arrived after they were reported."""
-    rows, _ = late_week_rows(CrmTables.load(spark, location))
-    return rows
+    """Replace the weeks whose inputs arrived after their report in a funnel table, and read them back."""
+    target = scratch_path(spark, "late_week_refresh")
+    refresh_late_weeks(spark, CrmTables.load(spark, location), target, first=LOG_FIRST_MONDAY, last=LOG_LAST_MONDAY)
+    return FunnelTable(spark, target).read()
 
 
 def funnel_week_export(spark: SparkSession, location: str, run_date=RUN_DATE,
@@ -169,7 +189,7 @@ def funnel_week_export(spark: SparkSession, location: str, run_date=RUN_DATE,
     w0, _ = report_week(run_date)
     base = folder or scratch_path(spark, "funnel_week_export")
     out = f"{base.rstrip('/')}/week_start={w0.isoformat()}"
-    export_week_csv(weekly_funnel(spark, location, run_date), out)
+    export_week_csv(week_rows(spark, location, run_date), out)
     return read_week_csv(spark, out)
 
 
@@ -182,7 +202,9 @@ def weekly_stage_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def loss_reason_counts(spark: SparkSession, location: str) -> DataFrame:
     """Weekly loss rows and distinct lost leads per loss reason and funnel type."""
-    rows = funnel_rows_all_weeks(spark, location).where(F.col("stage_id") == F.lit(143))
+    losses = Funnel(CrmTables.load(spark, location)).report_rows(
+        Weeks.of(LOG_FIRST_MONDAY, LOG_LAST_MONDAY), ("B", "D"))
+    rows = losses.where(F.col("stage_id") == F.lit(143))
     return (rows.groupBy("week_start", "funnel_type", "loss_reason")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("lead_id").alias("leads")))
 
@@ -231,20 +253,27 @@ def stage_conversion_rates(spark: SparkSession, location: str, last_position: in
 def main(argv: list[str] | None = None) -> None:
     """``python -m leadflow.plans.weekly --run-date D --tables DIR --target DIR [--replace]``"""
     ap = argparse.ArgumentParser(description="Write the weekly funnel for the week before --run-date.")
-    ap.add_argument("--run-date", required=True)
+    ap.add_argument("--run-date", help="needed unless weeks are backfilled or refreshed")
     ap.add_argument("--tables", required=True, help="folder with the four CRM tables")
     ap.add_argument("--target", required=True, help="folder of the funnel fact table")
     ap.add_argument("--replace", action="store_true", help="replace the week instead of appending")
-    ap.add_argument("--backfill", action="store_true", help="build every week of the log period")
+    ap.add_argument("--backfill", action="store_true", help="build every week of the logs")
+    ap.add_argument("--refresh-late", action="store_true", help="replace weeks whose inputs arrived late")
+    ap.add_argument("--first-week", type=dt.date.fromisoformat, help="Monday that backfill or refresh starts from")
+    ap.add_argument("--last-week", type=dt.date.fromisoformat, help="Monday of the last week to backfill or refresh")
     ap.add_argument("--partitioned-logs", action="store_true",
                     help="the logs are partitioned by update_date (as the ingest writes them); "
                          "read only the report weeks' partitions")
     args = ap.parse_args(argv)
+    if not (args.run_date or args.backfill or args.refresh_late):
+        ap.error("--run-date is required")
     spark = SparkSession.builder.appName("weekly-funnel").getOrCreate()
     apply_scale_settings(spark)
     tables = CrmTables.load(spark, args.tables, edit_date_partitions=args.partitioned_logs)
     if args.backfill:
-        backfill(spark, tables, args.target)
+        backfill(spark, tables, args.target, args.first_week, args.last_week)
+    elif args.refresh_late:
+        refresh_late_weeks(spark, tables, args.target, first=args.first_week, last=args.last_week)
     else:
         run_weekly_job(spark, args.run_date, tables, args.target,
                        mode="replace" if args.replace else "append")

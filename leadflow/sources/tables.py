@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import path_exists
 from .schemas import TABLE_SCHEMAS
 
 
@@ -50,12 +50,11 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     return check_schema(df, TABLE_SCHEMAS[table], table, (EDIT_DATE,) if edit_date_partitions else ())
 
 
-def table_path(location: str, table: str) -> str:
+def table_path(spark: SparkSession, location: str, table: str) -> str:
     """``<location>/<table>.parquet`` when that exists, else ``<location>/<table>``."""
-    candidate = os.path.join(location, f"{table}.parquet")
-    if "://" in location or os.path.exists(candidate):
-        return candidate
-    return os.path.join(location, table)
+    folder = location.rstrip("/")
+    candidate = f"{folder}/{table}.parquet"
+    return candidate if path_exists(spark, candidate) else f"{folder}/{table}"
 
 
 def scan_lead_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -86,8 +85,8 @@ class CrmTables:
     @classmethod
     def load(cls, spark: SparkSession, location: str, edit_date_partitions: bool = False) -> "CrmTables":
         """Read all four tables from a folder holding ``<name>.parquet``."""
-        return cls.from_paths(spark, table_path(location, "lead_changes"), table_path(location, "status_changes"),
-                              table_path(location, "stages"), table_path(location, "leads"),
+        return cls.from_paths(spark, table_path(spark, location, "lead_changes"), table_path(spark, location, "status_changes"),
+                              table_path(spark, location, "stages"), table_path(spark, location, "leads"),
                               edit_date_partitions)
 
     @classmethod
@@ -106,4 +105,4 @@ class CrmTables:
 
 
 def load_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    return read_table(spark, table_path(location, table), table)
+    return read_table(spark, table_path(spark, location, table), table)

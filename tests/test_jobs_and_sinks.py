@@ -117,10 +117,10 @@ def test_partitioned_logs_give_the_same_report_and_prune(spark):
     location = data_dir("sf0.01")
     base = tempfile.mkdtemp(prefix="run-partitioned-", dir="/tmp")
     for table in ("lead_changes", "status_changes"):
-        ingest_log(spark, table_path(location, table), table, f"{base}/{table}", f"{base}/{table}_bad")
+        ingest_log(spark, table_path(spark, location, table), table, f"{base}/{table}", f"{base}/{table}_bad")
     plain = CrmTables.load(spark, location)
     split = CrmTables.from_paths(spark, f"{base}/lead_changes", f"{base}/status_changes",
-                                 table_path(location, "stages"), table_path(location, "leads"),
+                                 table_path(spark, location, "stages"), table_path(spark, location, "leads"),
                                  edit_date_partitions=True)
     weeks = Weeks.of(LOG_FIRST_MONDAY + dt.timedelta(days=70), LOG_FIRST_MONDAY + dt.timedelta(days=84))
     # the ingest sets aside rows without an edit or creation time; the funnel skips them anyway
