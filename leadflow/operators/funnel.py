@@ -99,30 +99,37 @@ class Funnel:
 
     # -- branches as pre-rows: one row per lead group, before lookups ------------
 
-    def new_progress_pre(self, weeks: Weeks) -> DataFrame:
-        """Branch A: latest non-lost state of each new lead and its stage position."""
-        p = self.p
+    def new_states(self, weeks: Weeks) -> DataFrame:
+        """Latest non-lost state of each new lead and its stage position."""
         log = self._scope(self._week_slice(self.t.lead_changes, weeks).select(
             "id", "pipeline_id", "status_id", "updated_at", "updated_at_dt", "created_at_dt"))
         log = filter_new_cohort(filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last)
         # the ceiling is part of the sort lookup, which makes the join drop other statuses
         keyed = join_stage_sort(log, self.cat.hint(self.cat.sorts))
-        collapsed = filter_lost(collapse_same_second(keyed), p.lost_status, keep=False)
+        collapsed = filter_lost(collapse_same_second(keyed), self.p.lost_status, keep=False)
         latest = latest_lead_state(collapsed).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
-        pre = join_stage_position(latest, self._positions(), "anchor_status_id", "anchor_pos")
+        return join_stage_position(latest, self._positions(), "anchor_status_id", "anchor_pos")
+
+    def new_progress_pre(self, weeks: Weeks) -> DataFrame:
+        """Branch A: each new lead with the stages up to its latest state."""
+        pre = self.new_states(weeks)
         return pre.select(F.lit("A").alias("branch"), "id", "pipeline_id", "week_start", "anchor_status_id",
                           "updated_ts", "created_ts", F.lit("").alias("custom_fields"),
                           F.lit(1).alias("first_pos"), F.coalesce("anchor_pos", F.lit(0)).alias("last_pos"))
 
-    def carried_progress_pre(self, weeks: Weeks) -> DataFrame:
-        """Branch C: latest move per origin of each older lead, with the span of
-        stages it crossed."""
-        p = self.p
+    def latest_moves(self, weeks: Weeks) -> DataFrame:
+        """Latest move per origin of each older lead, moves into the lost stage left out."""
         log = self._scope(self._week_slice(self.t.status_changes, weeks).select(
             "id", "pipeline_id", "old_status_id", "status_id", "updated_at_dt", "created_at_dt"))
-        log = filter_lost(log, p.lost_status, keep=False)
-        log = filter_carried_cohort(filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last)
-        latest = latest_move_per_origin(log).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
+        log = filter_lost(log, self.p.lost_status, keep=False)
+        return latest_move_per_origin(filter_carried_cohort(
+            filter_report_weeks(log, weeks.first, weeks.last), weeks.first, weeks.last))
+
+    def placed_moves(self, weeks: Weeks) -> DataFrame:
+        """The latest moves with the positions of their origin ``o`` and target ``n`` and of the
+        lost stage ``r``; 0 where a pipeline has no such stage."""
+        p = self.p
+        latest = self.latest_moves(weeks).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
         pre = join_stage_position(latest, self._positions(), "old_status_id", "o")
         pre = join_stage_position(pre, self._positions(), "target_status_id", "n")
         if p.reopen_position is not None:
@@ -131,8 +138,11 @@ class Funnel:
             lost = self.cat.hint(self.cat.positions.where(F.col("status_id") == F.lit(p.lost_status))
                                  .select(F.col("pipeline_id").alias("_rp"), F.col("position").alias("r")))
             pre = pre.join(lost, F.col("pipeline_id") == F.col("_rp"), "left").drop("_rp")
-        o, n, r = (F.coalesce(F.col(c), F.lit(0)) for c in ("o", "n", "r"))
-        pre = filter_forward_moves(pre.withColumn("o", o).withColumn("n", n).withColumn("r", r))
+        return pre.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in ("o", "n", "r")})
+
+    def carried_progress_pre(self, weeks: Weeks) -> DataFrame:
+        """Branch C: each older lead's moves with the span of stages that they crossed."""
+        pre = filter_forward_moves(self.placed_moves(weeks))
         return pre.select(F.lit("C").alias("branch"), "id", "pipeline_id", "week_start",
                           F.col("old_status_id").alias("anchor_status_id"), "updated_ts", "created_ts",
                           F.lit("").alias("custom_fields"),

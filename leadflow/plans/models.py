@@ -23,6 +23,8 @@ TRAIN_UNTIL = dt.date(2024, 1, 31)
 SCORE_FROM = dt.date(2024, 2, 1)
 SCORE_UNTIL = dt.date(2024, 2, 29)
 HORIZON_DAYS = 28
+#: Tasks over which the edits of one lead are dealt.
+PIECES = 16
 
 FEATURES = ["edits", "statuses", "top_position", "lost_first_day", "won_first_day", "active_hours",
             "fields", "cf_length", "has_reason_field", "tag_landing", "tag_website", "in_main_now",
@@ -38,7 +40,16 @@ def lead_features(spark: SparkSession, location: str, pipeline_id: int = MAIN_PI
     per = per.where(F.col("created_ts").isNotNull()
                     & (F.to_date("created_ts").between(F.lit(POPULATION_FROM), F.lit(SCORE_UNTIL)))
                     & (F.col("first.pipeline_id") == F.lit(str(pipeline_id))))
-    rows = log.join(per.select("id", "created_ts"), "id")
+    # the field text becomes numbers before any shuffle, and each lead's edits are dealt over
+    # PIECES tasks, so that a lead with a large share of the log does not meet in one
+    text = F.coalesce("custom_fields", F.lit(""))
+    edits = log.select(
+        "id", "status_id", "updated_at_dt",
+        (F.size(F.split(text, '"name"')) - 1).alias("fields"), F.length(text).alias("cf_length"),
+        text.contains("Причина отказа").cast("int").alias("has_reason_field"),
+        F.pmod(F.hash("updated_at_dt", "status_id"), F.lit(PIECES)).alias("piece"))
+    copies = per.select("id", "created_ts", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("piece"))
+    rows = edits.join(copies, ["id", "piece"])
     age = seconds_between("updated_at_dt", "created_ts")
     pos = bounded_broadcast(stage_positions(load_table(spark, location, "stages"))
                             .where(F.col("pipeline_id") == F.lit(pipeline_id)).select("status_id", "position"))
@@ -54,11 +65,7 @@ def lead_features(spark: SparkSession, location: str, pipeline_id: int = MAIN_PI
         F.max(F.when(first_day, (F.col("status_id") == F.lit(LOST_STATUS)).cast("int"))).alias("lost_first_day"),
         F.max(F.when(first_day, (F.col("status_id") == F.lit(WON_STATUS)).cast("int"))).alias("won_first_day"),
         (F.max(F.when(first_day, age)) / F.lit(3600.0)).alias("active_hours"),
-        F.max(F.when(first_day, F.size(F.split(F.coalesce("custom_fields", F.lit("")), '"name"')) - 1))
-        .alias("fields"),
-        F.max(F.when(first_day, F.length(F.coalesce("custom_fields", F.lit(""))))).alias("cf_length"),
-        F.max(F.when(first_day, F.coalesce("custom_fields", F.lit("")).contains("Причина отказа").cast("int")))
-        .alias("has_reason_field"),
+        *[F.max(F.when(first_day, F.col(c))).alias(c) for c in ("fields", "cf_length", "has_reason_field")],
     )
     leads = unique_leads(load_table(spark, location, "leads"))
     tags = F.coalesce(F.col("tags"), F.lit(""))

@@ -94,18 +94,8 @@ def exclude_tagged(spark: SparkSession, location: str) -> DataFrame:
 def _carried_moves(spark: SparkSession, location: str) -> tuple[Funnel, DataFrame]:
     """The week's latest move per origin with origin, target and reopening positions."""
     f = _funnel(spark, location)
-    log = f._scope(load_table(spark, location, "status_changes"))
-    log = filters.filter_lost(log, P.lost_status, keep=False)
-    log = filters.filter_carried_cohort(filters.filter_report_weeks(log, WEEK.first, WEEK.last), WEEK.first, WEEK.last)
-    moves = history.latest_move_per_origin(log).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
-    pos = f.cat.hint(f.cat.positions)
-    moves = lookups.join_stage_position(moves, pos, "old_status_id", "o")
-    moves = lookups.join_stage_position(moves, pos, "target_status_id", "n")
-    lost = f.cat.hint(f.cat.positions.where(F.col("status_id") == F.lit(P.lost_status))
-                      .select(F.col("pipeline_id").alias("_rp"), F.col("position").alias("r")))
-    moves = moves.join(lost, F.col("pipeline_id") == F.col("_rp"), "left").drop("_rp")
-    return f, moves.select("id", "pipeline_id", "week_start", "old_status_id", "target_status_id",
-                           *[F.coalesce(c, F.lit(0)).alias(c) for c in ("o", "n", "r")])
+    return f, f.placed_moves(WEEK).select("id", "pipeline_id", "week_start", "old_status_id", "target_status_id",
+                                          "o", "n", "r")
 
 
 def filter_forward_moves(spark: SparkSession, location: str) -> DataFrame:
@@ -125,12 +115,7 @@ def filter_crossed_stages(spark: SparkSession, location: str) -> DataFrame:
 def _new_states(spark: SparkSession, location: str) -> tuple[Funnel, DataFrame]:
     """The week's latest non-lost state of each new lead, with its position."""
     f = _funnel(spark, location)
-    log = f._scope(load_table(spark, location, "lead_changes"))
-    log = filters.filter_new_cohort(filters.filter_report_weeks(log, WEEK.first, WEEK.last), WEEK.first, WEEK.last)
-    collapsed = filters.filter_lost(history.collapse_same_second(
-        lookups.join_stage_sort(log, f.cat.hint(f.cat.sorts))), P.lost_status, keep=False)
-    states = history.latest_lead_state(collapsed).withColumn("pipeline_id", F.col("pipeline_id").cast("bigint"))
-    return f, lookups.join_stage_position(states, f.cat.hint(f.cat.positions), "anchor_status_id", "anchor_pos")
+    return f, f.new_states(WEEK)
 
 
 def stages_reached(spark: SparkSession, location: str) -> DataFrame:
@@ -210,11 +195,7 @@ def latest_lead_state(spark: SparkSession, location: str) -> DataFrame:
 
 
 def latest_move_per_origin(spark: SparkSession, location: str) -> DataFrame:
-    f = _funnel(spark, location)
-    log = f._scope(load_table(spark, location, "status_changes"))
-    log = filters.filter_lost(log, P.lost_status, keep=False)
-    log = filters.filter_carried_cohort(filters.filter_report_weeks(log, WEEK.first, WEEK.last), WEEK.first, WEEK.last)
-    return history.latest_move_per_origin(log)
+    return _funnel(spark, location).latest_moves(WEEK)
 
 
 def latest_loss_per_version(spark: SparkSession, location: str) -> DataFrame:
