@@ -11,13 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import LOG_FIRST_MONDAY, LOG_LAST_MONDAY, LOST_STATUS, MAIN_PIPELINE, WON_STATUS
 from ..functions.columns import date_literal, lead_key, seconds_between, ts_literal, week_monday
 from ..operators.lookups import unique_leads
 from ..operators.sequence import hour_bucket, order_within, running_count
 from ..operators.stages import stage_positions
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, scratch_path
+from ..sources.merged import MergedTable, capture_dates
 from ..sources.tables import load_table
 
 # Orders of a lead's edits used by the reports. Rows that are equal in all four
@@ -103,10 +105,30 @@ def status_intervals(log: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"), "edits")
 
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("pipeline_id", T.StringType()),
+    T.StructField("status_id", T.StringType()), T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()), T.StructField("is_current", T.BooleanType()),
+    T.StructField("edits", T.LongType()),
+])
+
+
+def update_status_history(spark: SparkSession, edits: DataFrame, folder: str, dates: list[dt.date],
+                          dates_per_merge: int = 28) -> DataFrame:
+    """Merge the capture-date batches ``dates`` of ``edits`` into the history table in ``folder``.
+
+    Dates that the table holds already are skipped. A daily run has one new
+    date; a replay of a long log puts several in one merge. Returns the table.
+    """
+    table = MergedTable(spark, folder, HISTORY_SCHEMA)
+    table.merge(edits, dates, dates_per_merge, merge_status_history)
+    return table.read()
+
+
 def lead_status_history(spark: SparkSession, location: str) -> DataFrame:
-    """The type-2 stage history of every lead, built in one pass over the log
-    (:func:`merge_status_history` keeps it current batch by batch)."""
-    return status_intervals(_edits(spark, location))
+    """The type-2 stage history of every lead, from a table that takes in the log as it was captured."""
+    edits = _edits(spark, location)
+    return update_status_history(spark, edits, scratch_path(spark, "lead_status_history"), capture_dates(edits))
 
 
 def merge_status_history(history: DataFrame | None, edits: DataFrame, batch: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from ..config import WON_STATUS
 from ..functions.columns import lead_key, split_tags
 from ..operators.lookups import unique_leads
-from ..session import path_exists, scratch_path
+from ..session import scratch_path
+from ..sources.merged import MergedTable, capture_dates
 from ..sources.tables import load_table
 
 
@@ -23,7 +24,7 @@ def lead_tags(leads: DataFrame) -> DataFrame:
 def tag_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many leads carry each tag (tags trimmed, case kept)."""
     return lead_tags(load_table(spark, location, "leads")).groupBy("tag") \
-        .agg(F.countDistinct("id").alias("leads"))
+        .agg(F.count(F.lit(1)).alias("leads"))
 
 
 def win_rate_by_tag(spark: SparkSession, location: str) -> DataFrame:
@@ -34,8 +35,7 @@ def win_rate_by_tag(spark: SparkSession, location: str) -> DataFrame:
         F.max((F.col("status_id") == F.lit(WON_STATUS)).cast("int")).alias("won"))
     tags = lead_tags(load_table(spark, location, "leads"))
     joined = tags.join(logged, tags.id == logged.lead_id)
-    out = joined.groupBy("tag").agg(F.countDistinct("id").alias("leads"),
-                                    F.countDistinct(F.when(F.col("won") == 1, F.col("id"))).alias("won"))
+    out = joined.groupBy("tag").agg(F.count(F.lit(1)).alias("leads"), F.sum("won").cast("bigint").alias("won"))
     return out.withColumn("rate", F.col("won").cast("double") / F.col("leads"))
 
 
@@ -68,7 +68,6 @@ STATE_SCHEMA = T.StructType([
         T.StructField("updated_at_dt", T.TimestampNTZType()), T.StructField("ts_captured", T.TimestampNTZType()),
         T.StructField("pipeline_id", T.StringType()), T.StructField("status_id", T.StringType())])),
 ])
-APPLIED_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("version", T.LongType())])
 
 
 def _batch_state(rows: DataFrame) -> DataFrame:
@@ -95,37 +94,19 @@ def upsert_lead_state(spark: SparkSession, edits: DataFrame, state_dir: str,
                       dates: list[dt.date], dates_per_merge: int = 7) -> None:
     """Merge the capture-date batches ``dates`` of ``edits`` into the state table.
 
-    Each merge writes a new version of the table; the batch dates it applied
-    are recorded with that version, so a rerun or restart skips applied
-    batches and never counts an edit twice. Several daily batches may share
-    one merge; they stay separately recorded.
+    Batches that the table holds already are skipped, so no edit counts twice.
     """
-    applied_path = f"{state_dir}/_applied"
-    applied: dict[dt.date, int] = {}
-    if path_exists(spark, applied_path):
-        applied = {r[0]: r[1] for r in spark.read.schema(APPLIED_SCHEMA).parquet(applied_path).collect()}
-    version = max(applied.values(), default=0)
-    todo = [d for d in dates if d not in applied]
-    for i in range(0, len(todo), dates_per_merge):
-        step = todo[i:i + dates_per_merge]
-        state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={version}") if version else None
-        batch = edits.where(F.to_date("ts_captured").isin([F.lit(d.isoformat()).cast("date") for d in step]))
-        version += 1
-        merge_state(state, batch).write.mode("overwrite").parquet(f"{state_dir}/v={version}")
-        spark.createDataFrame([(d, version) for d in step], APPLIED_SCHEMA).write.mode("append").parquet(applied_path)
+    MergedTable(spark, state_dir, STATE_SCHEMA).merge(
+        edits, dates, dates_per_merge, lambda state, _, batch: merge_state(state, batch))
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{state_dir}/_applied")
-    version = applied.agg(F.max("version")).collect()[0][0]
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={version}").drop("_win")
+    return MergedTable(spark, state_dir, STATE_SCHEMA).read().drop("_win")
 
 
 def lead_state_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Replay the edit log day by day of capture into a new state table."""
     edits = load_table(spark, location, "lead_changes")
-    days = edits.select(F.to_date("ts_captured").alias("d")).distinct()
-    dates = sorted(r[0] for r in days.collect())
     state_dir = scratch_path(spark, "lead_state_upsert")
-    upsert_lead_state(spark, edits, state_dir, dates)
+    upsert_lead_state(spark, edits, state_dir, capture_dates(edits))
     return current_state(spark, state_dir)

@@ -40,10 +40,13 @@ def log_problems(table: str) -> Column:
 
 def ingest_log(spark: SparkSession, source: str, table: str, target: str, quarantine: str) -> None:
     """Read a log with its declared schema, set aside unusable rows with the
-    reason, and write the rest partitioned by the edit date."""
+    reason, and write the rest partitioned by the edit date.
+
+    Rows are regrouped by that date first, so that late rows do not leave a
+    small file of every task in many dates; a large date is split again."""
     rows = read_table(spark, source, table).withColumn("reason", log_problems(table))
     (rows.where(F.col("reason").isNull()).drop("reason")
-     .withColumn("update_date", F.to_date("updated_at_dt"))
+     .withColumn("update_date", F.to_date("updated_at_dt")).hint("rebalance", "update_date")
      .write.mode("overwrite").partitionBy("update_date").parquet(target))
     rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
 
@@ -126,7 +129,8 @@ def replay_counts(spark: SparkSession, location: str) -> DataFrame:
     """Rows, distinct rows and distinct edits per log and week of the edits."""
     def per_week(log: DataFrame) -> DataFrame:
         edit_cols = [c for c in log.columns if c != "ts_captured"]
-        log = log.withColumn("week_start", week_monday("updated_at_dt"))
+        # both wide groupings hold these two columns, so the rows move once
+        log = log.repartition("id", "updated_at_dt").withColumn("week_start", week_monday("updated_at_dt"))
         exact = log.groupBy("week_start", *edit_cols, "ts_captured").agg(F.count(F.lit(1)).alias("n"))
         edits = exact.groupBy("week_start", *edit_cols).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d"))
         return edits.groupBy("week_start").agg(

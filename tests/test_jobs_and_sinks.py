@@ -107,6 +107,28 @@ def test_history_merged_batch_by_batch_equals_one_pass(spark):
     assert spark_bag(history) == spark_bag(status_intervals(log))
 
 
+def test_stored_history_takes_a_late_edit_into_a_closed_interval(spark):
+    from leadflow.plans.history import update_status_history
+
+    def edit(lead, status, edited, captured):  # edits made up for the test
+        return (lead, "7", status, "", dt.datetime(2025, 3, edited), None, None, None, dt.datetime(2025, 3, captured))
+
+    log = spark.createDataFrame([edit("1", "a", 1, 1), edit("1", "b", 9, 9), edit("2", "a", 2, 2),
+                                 edit("1", "c", 5, 12)], LEAD_CHANGES)
+    folder, days = fresh("history"), [dt.date(2025, 3, d) for d in (1, 2, 9, 12)]
+
+    def spans(table, lead):
+        rows = table.where(F.col("id") == lead).orderBy("valid_from").collect()
+        return [(r.status_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current, r.edits) for r in rows]
+
+    before = update_status_history(spark, log, folder, days[:3], dates_per_merge=1)
+    assert spans(before, "1") == [("a", 1, 9, False, 1), ("b", 9, None, True, 1)]
+    for _ in range(2):  # the second run finds every date applied
+        after = update_status_history(spark, log, folder, days, dates_per_merge=1)
+        assert spans(after, "1") == [("a", 1, 5, False, 1), ("c", 5, 9, False, 1), ("b", 9, None, True, 1)]
+        assert spans(after, "2") == [("a", 2, None, True, 1)]
+
+
 def test_partitioned_logs_give_the_same_report_and_prune(spark):
     from leadflow.config import LOG_FIRST_MONDAY
     from leadflow.operators.funnel import Funnel, Weeks
