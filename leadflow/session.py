@@ -36,7 +36,8 @@ def scratch_path(spark: SparkSession, job: str) -> str:
 # Settings for large inputs. Adaptive execution coalesces the shuffle partitions
 # down to the advisory size, splits skewed join partitions (one lead may hold a
 # large share of a log), and turns joins with a small runtime side into
-# broadcasts; shuffle.partitions is the ceiling it starts from.
+# broadcasts; shuffle.partitions is the ceiling it starts from. Streams keep the
+# state of every lead, which RocksDB holds on disk instead of in the heap.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -44,6 +45,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -223,3 +223,37 @@ def test_hourly_entries_count_recaptured_and_very_late_moves_once(spark):
     got = {(r.window_start, r.pipeline_id, r.status_id): (r.entries, r.leads)
            for r in read_stage_entries_hourly(spark, f"{work}/out").collect()}
     assert got == want
+
+
+def test_funnel_stream_resumes_where_it_stopped(spark, crm):
+    from leadflow.streaming.jobs import read_funnel, read_log_stream, start_funnel_incremental
+
+    base = tempfile.mkdtemp(prefix="run-funnel-stream-", dir="/tmp")
+    parts = {name: getattr(crm, name).withColumn("_late", F.pmod(F.xxhash64("id", "updated_at_dt"), F.lit(2)) == 1)
+             for name in ("lead_changes", "status_changes")}
+    week = F.col("week_start") == F.lit(golden.WEEK)
+    want = collections.Counter(golden.expected_rows())
+    for late in (False, True):  # the second run finds the first one's checkpoint and only the new files
+        for name, rows in parts.items():
+            rows.where(F.col("_late") == F.lit(late)).drop("_late").write.mode("append").parquet(f"{base}/{name}")
+        logs = [read_log_stream(spark, f"{base}/{name}", name) for name in parts]
+        start_funnel_incremental(*logs, crm.stages, crm.leads, f"{base}/funnel", f"{base}/checkpoint",
+                                 golden.PARAMS).awaitTermination()
+        assert (spark_bag(read_funnel(spark, f"{base}/funnel").where(week)) == want) == late
+
+
+def test_lead_state_stream_on_disk_state_equals_one_pass(spark, crm):
+    from leadflow.plans.history import latest_state
+    from leadflow.session import SCALE_SETTINGS
+    from leadflow.streaming.jobs import read_lead_state, read_log_stream, start_lead_state
+
+    base = tempfile.mkdtemp(prefix="run-lead-state-", dir="/tmp")
+    crm.lead_changes.repartition(2).write.parquet(f"{base}/log")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, SCALE_SETTINGS[key])
+    try:
+        stream = read_log_stream(spark, f"{base}/log", "lead_changes", files_per_trigger=1)
+        start_lead_state(stream, f"{base}/state", f"{base}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.unset(key)
+    assert spark_bag(read_lead_state(spark, f"{base}/state")) == spark_bag(latest_state(crm.lead_changes))
