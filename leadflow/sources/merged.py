@@ -16,7 +16,10 @@ APPLIED_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), T.Stru
 
 
 def capture_dates(log: DataFrame) -> list[dt.date]:
-    """The calendar dates on which rows of ``log`` were captured, oldest first."""
+    """The calendar dates on which rows of ``log`` were captured, oldest first.
+
+    The log has a capture time in every row; a row without one would belong to no batch.
+    """
     days = log.where(F.col("ts_captured").isNotNull()).select(F.to_date("ts_captured").alias("d")).distinct()
     return sorted(r[0] for r in days.collect())
 
@@ -48,10 +51,12 @@ class MergedTable:
     def _version(self, version: int) -> str:
         return f"{self.folder}/v={version}"
 
-    def read(self) -> DataFrame | None:
-        """The table after its last merge, or None before the first."""
+    def read(self) -> DataFrame:
+        """The table after its last merge; without rows before the first."""
         version = max(self.applied().values(), default=0)
-        return self.spark.read.schema(self.schema).parquet(self._version(version)) if version else None
+        if not version:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version(version))
 
     def merge(self, log: DataFrame, dates: list[dt.date], dates_per_merge: int,
               merge: Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]) -> None:
