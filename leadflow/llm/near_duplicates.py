@@ -10,6 +10,9 @@ that has the most links by now, which tends to be the text that the others were
 grouped. Only members that this leaves outside the group of that text are compared with the members of
 other groups, within the join, which returns what is alike and not the pairs. Pairs within a group are
 already joined; no pair between groups is left out.
+
+That gives the groups, but not how many links a text has. For this, the texts of each group are compared all
+with all, a block of texts with another in each task, which returns counts and not the pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .batches import read_corpus, release_shuffles, stored
 from .groups import group_links
-from .words import distinct, find_words, groups, mix, windows
+from .words import distinct, find_words, grouped, groups, mix, windows
 
 #: Words in an n-gram.
 NGRAM_WORDS = 5
@@ -34,6 +37,10 @@ SIMILARITY = 0.8
 RECALL = 0.999
 #: Hashes in a band.
 BAND_ROWS = 5
+#: Texts, and n-grams of these, in a block at most, about. A task compares two blocks.
+BLOCK_TEXTS, BLOCK_NGRAMS = 2048, 2_000_000
+#: N-grams that are compared at a time.
+COLUMNS = 2048
 
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
@@ -123,15 +130,92 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         F.col("score") >= similarity)
 
 
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each value of ``keys``, which follow each other, however they are cut into batches."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(k).to_numpy() for k in keys], 1)
+        cuts = (np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, len(key)]):
+            if held and tuple(key[a]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = tuple(key[a])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def alike_in_block(ngrams: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray,
+                   similarity: float) -> np.ndarray:
+    """How many texts of the other side each text is alike with.
+
+    ``ngrams`` holds the distinct n-grams of one text after the other, ``sizes`` their numbers. ``left`` and
+    ``right`` are the numbers of the texts on each side; a text is not compared with itself.
+    """
+    _, _, gram = grouped(ngrams.view(np.uint64))
+    shared = np.bincount(gram) > 1
+    kept = shared[gram]
+    column, row = (np.cumsum(shared) - 1)[gram[kept]], np.repeat(np.arange(len(sizes)), sizes)[kept]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sizes), min(COLUMNS, int(shared.sum()) - start)), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        common += has[left] @ has[right].T
+    counts = np.zeros(len(sizes), np.int64)
+    same = left is right
+    for i, text in enumerate(left):
+        alike = common[i] / (sizes[text] + sizes[right] - common[i].astype(np.float64)) >= similarity
+        if same:
+            alike[i] = False
+        else:
+            counts[right] += alike
+        counts[text] += alike.sum()
+    return counts
+
+
+def link_counts(classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``text_id`` and ``links``, the number of texts in its class (``text_id``, ``class_id``) that it is alike with."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _runs(batches, ["class_id", "low", "high"]):
+            own, low, high = (part.column(c).to_numpy() for c in ("own", "low", "high"))
+            lists = part.column("ngrams").combine_chunks()
+            left = right = np.arange(len(own))
+            if low[0] != high[0]:
+                left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+            counts = alike_in_block(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), left, right, similarity)
+            yield pa.RecordBatch.from_arrays([part.column("text_id").combine_chunks(), pa.array(counts)],
+                                             ["text_id", "links"])
+
+    sets = sets.withColumnRenamed("doc_id", "text_id")
+    lengths = sets.select("text_id", F.size("ngrams").alias("length"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("length") / BLOCK_NGRAMS)).cast("int")
+    large = classes.join(lengths, "text_id").groupBy("class_id").agg(blocks.alias("blocks")).where("blocks > 1")
+    dealt = classes.join(large, "class_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select(
+        "text_id", "class_id", F.pmod(F.xxhash64("text_id"), "blocks").cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("text_id", "class_id", "own", F.least("own", "other").alias("low"),
+                         F.greatest("own", "other").alias("high"))
+    pairs = dealt.join(sets.hint("merge"), "text_id").repartition("class_id", "low", "high").sortWithinPartitions(
+        "class_id", "low", "high")
+    return pairs.mapInArrow(run, "text_id long, links long").groupBy("text_id").agg(F.sum("links").alias("links"))
+
+
 def join_alike(docs: DataFrame, ngram_words: int = NGRAM_WORDS, similarity: float = SIMILARITY,
                recall: float = RECALL, rows: int = BAND_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Return the members and the links.
+    """Return the members and the number of links of each text.
 
     The members have ``doc_id``, ``text_id`` (the smallest id with the same n-gram set) and ``class_id`` (the
-    smallest id that links lead to). The links, between such text ids, have ``a`` < ``b`` and ``score``. A
-    text shorter than an n-gram is one n-gram of all its words. Documents without words, or without an id,
-    are alone: their ``text_id`` and ``class_id`` are their own id. Rows with the same id are one document
-    if their texts agree; if not, each text counts for that id.
+    smallest id that links lead to). The numbers have ``text_id`` and ``links``, which counts the other texts
+    that are alike; texts without any are left out. They are computed only where they are used. A text shorter
+    than an n-gram is one n-gram of all its words. Documents without words, or without an id, are alone: their
+    ``text_id`` and ``class_id`` are their own id. Rows with the same id are one document if their texts agree;
+    if not, each text counts for that id.
     """
     spark = docs.sparkSession
     signed = stored(signatures(docs, ngram_words, bands_for(similarity, recall, rows), rows), "alike-signatures")
@@ -184,7 +268,7 @@ def join_alike(docs: DataFrame, ngram_words: int = NGRAM_WORDS, similarity: floa
         "text_id", F.coalesce("text_id", "doc_id"))
     members = members.join(classes, "text_id", "left").select(
         "doc_id", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
-    return members, links
+    return members, link_counts(classes, sets, similarity)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -194,9 +278,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     same text unless it is that itself.
     """
     members, links = join_alike(read_corpus(spark, tables, "documents"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(
-        F.count(F.lit(1)).alias("links"))
-    return members.join(ends, "text_id", "left").select(
+    return members.join(links, "text_id", "left").select(
         "doc_id", "class_id", "text_id",
         (F.coalesce("links", F.lit(0)) + (F.col("doc_id") != F.col("text_id")).cast("long")).alias("n_links"))
 

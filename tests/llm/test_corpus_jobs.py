@@ -85,6 +85,25 @@ def test_near_duplicates_find_close_and_equal_texts(odd):
     assert all(found[i] == i for i in (0, 1, 2, 3, 5, 6, 7, 11))
 
 
+def test_every_link_within_a_group_is_counted(spark, monkeypatch):
+    """Variants of one text, and of a text that only some of them are alike with, in one block and in several."""
+    base = words(70, 300).split()
+    texts = [" ".join(base)]
+    for i in range(40):
+        changed = list(base)
+        for j in range(1 + i % 7):
+            changed[(i * 37 + j * 41) % 300] = f"new{i}x{j}"
+        texts.append(" ".join(changed))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    wanted = {i: sum(i != j and len(a & b) / len(a | b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert len(set(wanted.values())) > 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (2048, 12):
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", size)
+        found = {r.text_id: r.links for r in near_duplicates.join_alike(docs)[1].collect()}
+        assert {i: found.get(i, 0) for i in wanted} == wanted
+
+
 def test_mix_reaches_targets_and_repeats_at_most_three_times(spark):
     rows = [(i, words(i, 20 + i % 90), f"s{i % 5}" if i % 7 else None) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
