@@ -101,7 +101,8 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int =
     on_curves = rows.select("vec_id", "vector", F.explode(F.array(*(F.struct(
         F.lit(i).alias("curve"), place(cuts[i], f"p{i}").alias("range"), place(cuts[i], f"k{i}").alias("first"))
         for i in range(curves)))).alias("at")).select("vec_id", "vector", "at.*")
-    reach = max(1, round(window * ranges / 2))
+    # in a small table, the window is widened until it holds the row itself and enough others on either side
+    reach = max(1, round(window * ranges / 2), -(-(count + 1) * ranges // max(bounds["rows"], 1)))
     # equal vectors are in order of their ids, so the smallest ids are where their common place begins
     looks = F.array_distinct(F.concat(
         F.sequence(F.greatest(F.col("range") - reach, F.lit(0)), F.least(F.col("range") + reach, F.lit(ranges - 1))),

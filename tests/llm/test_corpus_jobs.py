@@ -197,6 +197,14 @@ def test_nearest_finds_clustered_neighbours_and_orders_ties(spark):
     assert got[200] == list(range(10))
 
 
+@pytest.mark.parametrize("rows", [7, 13])
+def test_small_tables_give_as_many_neighbours_as_they_hold(spark, rows):
+    vectors = np.random.default_rng(rows).normal(size=(rows, 16)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<double>")
+    found = nearest.nearest(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(rows), min(10, rows - 1))
+
+
 def test_classifiers_tell_unseen_documents_apart(spark):
     rows, marks = [], []
     for i in range(900):
