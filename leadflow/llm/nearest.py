@@ -21,6 +21,8 @@ from .batches import read_corpus, stored
 CURVES, AXES, BITS = 4, 6, 7
 #: Vectors in a range at most, about, and the least number of ranges on a curve.
 RANGE_ROWS, LEAST_RANGES = 8192, 16
+#: Queries that one task compares with a range at most, about.
+QUERY_ROWS = 8192
 #: The share of a curve that a query looks at. Vectors without any structure need this much for a recall of
 #: over 0.9, whatever their number; clustered ones need far less.
 WINDOW = 0.55
@@ -87,7 +89,8 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int =
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     rows = stored(with_keys(vectors.where(usable).select("vec_id", vector.alias("vector")), curves), "nearest-keys")
-    bounds = rows.agg(F.count(F.lit(1)).alias("rows"), F.min("vec_id").alias("low"), F.max("vec_id").alias("high")).first()
+    bounds = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(queries).alias("queries"),
+                      F.min("vec_id").alias("low"), F.max("vec_id").alias("high")).first()
     ranges = max(LEAST_RANGES, -(-bounds["rows"] // RANGE_ROWS))
     spread = float((bounds["high"] or 0) - (bounds["low"] or 0) + 1)
     own = (F.col("vec_id") - (bounds["low"] or 0)) / spread
@@ -107,7 +110,12 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int =
     looks = F.array_distinct(F.concat(
         F.sequence(F.greatest(F.col("range") - reach, F.lit(0)), F.least(F.col("range") + reach, F.lit(ranges - 1))),
         F.array("first", F.least(F.col("first") + 1, F.lit(ranges - 1)))))
-    asked = on_curves.where(queries).select("curve", F.explode(looks).alias("range"), "vec_id", "vector")
+    blocks = max(1, -(-bounds["queries"] // QUERY_ROWS))
+    asked = on_curves.where(queries).select(
+        "curve", F.explode(looks).alias("range"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
+        "vec_id", "vector")
+    searched = on_curves.select(
+        "curve", "range", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "vector")
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         out = []
@@ -128,8 +136,7 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int =
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()),
                          "score": pa.array(score, pa.float64())})
 
-    found = asked.groupBy("curve", "range").cogroup(
-        on_curves.select("curve", "range", "vec_id", "vector").groupBy("curve", "range")).applyInArrow(
+    found = asked.groupBy("curve", "range", "block").cogroup(searched.groupBy("curve", "range", "block")).applyInArrow(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn(

@@ -205,6 +205,15 @@ def test_small_tables_give_as_many_neighbours_as_they_hold(spark, rows):
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(rows), min(10, rows - 1))
 
 
+def test_blocks_of_queries_find_the_same_neighbours(spark, monkeypatch):
+    vectors = np.random.default_rng(8).normal(size=(12, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<double>")
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 5)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest.nearest(table, F.lit(True), 3).collect()}
+    far = np.sqrt(((vectors[:, None] - vectors) ** 2).sum(2)) + np.diag([np.inf] * 12)
+    assert found == {(q, k + 1): i for q in range(12) for k, i in enumerate(np.argsort(far[q])[:3])}
+
+
 def test_classifiers_tell_unseen_documents_apart(spark):
     rows, marks = [], []
     for i in range(900):
