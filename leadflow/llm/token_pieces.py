@@ -3,17 +3,21 @@
 Most of the time of a tokenizer goes to words it has seen before. Here each task hands a word to the
 tokenizer once and keeps its ids. Cuts are made only where every text's pre-tokens end anyway: at white
 space, and between an ASCII letter and another printable ASCII character, unless that follows an
-apostrophe. The ids therefore equal those of the whole text.
+apostrophe. The ids therefore equal those of the whole text. Special strings such as ``<|endoftext|>`` are
+single tokens wherever a text holds them, as the tokenizer has it.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -43,7 +47,8 @@ class WordIds:
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {x["content"]: x["id"] for x in json.loads(vocabulary).get("added_tokens", [])}
+        self.pattern = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         self.forget()
 
     def forget(self) -> None:
@@ -59,8 +64,21 @@ class WordIds:
         model = self.tokenizer.model
         return [[t.id for t in model.tokenize(w)] if p else next(whole).ids for w, p in zip(words, plain)]
 
+    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The texts cut at special strings, the id that follows each part, and where each text's parts begin."""
+        if not self.special or not any(pc.any(pc.match_substring(texts, x)).as_py() for x in self.special):
+            return texts, np.full(len(texts), END, np.uint32), np.arange(len(texts) + 1)
+        parts, after, first = [], [], [0]
+        for text in texts.to_pylist():
+            pieces = re.split(f"({self.pattern})", text or "")
+            parts += pieces[::2]
+            after += [self.special[x] for x in pieces[1::2]] + [END]
+            first.append(len(parts))
+        return pa.array(parts, pa.large_string()), np.array(after, np.uint32), np.array(first)
+
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with END after it, and the edges between texts."""
+        texts, after, first_part = self._segments(texts)
         words = find_words(texts, LOWER, cuts=_cuts)
         keys, first, group = grouped(words.hash)
         if len(self.keys) > KNOWN_WORDS:
@@ -80,12 +98,14 @@ class WordIds:
             place = np.searchsorted(self.keys, keys)
         place = place[group]
         size, start = self.size[place], self.start[place]
-        after = np.cumsum(size)
-        ids = self.ids[np.repeat(start - after + size, size) + np.arange(size.sum())]
-        edges = np.concatenate([[0], after])[words.first]
-        out = np.full(len(ids) + words.texts, END, np.uint32)
+        upto = np.cumsum(size)
+        ids = self.ids[np.repeat(start - upto + size, size) + np.arange(size.sum())]
+        edges = np.concatenate([[0], upto])[words.first]
+        out = np.empty(len(ids) + words.texts, np.uint32)
         out[np.arange(len(ids)) + np.repeat(np.arange(words.texts), np.diff(edges))] = ids
-        return out, edges + np.arange(words.texts + 1)
+        edges = edges + np.arange(words.texts + 1)
+        out[edges[1:] - 1] = after
+        return out, edges[first_part]
 
 
 _KNOWN: dict[int, WordIds] = {}

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about this many bytes, which bounds the size of temporary arrays.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
+#: Values that are hashed at a time, about. Longer texts and words are hashed in several steps.
+STRETCH = 1 << 16
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -35,15 +37,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP = _DOWN = np.ones(0, np.uint64)
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse, modulo 2**64."""
-    global _UP, _DOWN
-    if len(_UP) < n:
-        _UP, _DOWN = _powers(_BASE, n * 2), _powers(_BASE_INVERSE, n * 2)
-    return _UP[:n], _DOWN[:n]
+_UP, _DOWN = _powers(_BASE, 2 * STRETCH + 1), _powers(_BASE_INVERSE, 2 * STRETCH + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,6 +49,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _long_run(values: np.ndarray, table: np.ndarray | None) -> int:
+    total, scale = 0, 1
+    for at in range(0, len(values), STRETCH):
+        part = values[at : at + STRETCH]
+        part = part if table is None else table[part]
+        total += int(np.sum(part * _UP[: len(part)], dtype=np.uint64)) * scale
+        scale = scale * pow(int(_BASE), STRETCH, 2**64) % 2**64
+    return total % 2**64
+
+
+def hash_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """Rabin-Karp hash of ``values[start:end]`` for each run; both rise. ``table`` maps the values first."""
+    out, i = np.zeros(len(start), np.uint64), 0
+    while i < len(start):
+        a = start[i]
+        j = int(np.searchsorted(end, a + 2 * STRETCH, "right"))
+        if j <= i:
+            out[i] = _long_run(values[a : end[i]], table)
+            i += 1
+            continue
+        part = values[a : end[j - 1]]
+        part = part if table is None else table[part]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _UP[: len(part)], out=sums[1:])
+        first = start[i:j] - a
+        out[i:j] = (sums[end[i:j] - a] - sums[first]) * _DOWN[first]
+        i = j
+    return mix(out)
+
+
 def sorting(keys: np.ndarray) -> np.ndarray:
     """The stable order that sorts 64-bit keys.
 
@@ -142,10 +166,7 @@ def find_words(texts: pa.Array, fold: np.ndarray | None = None, spaces: np.ndarr
     after[-1:] = False
     after[:-1] = inside[1:] & before[1:]
     end = np.flatnonzero(inside & ~after) + 1
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:-1], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
+    hashes = hash_runs(data, start, end, _BYTE)
     return Words(data, edges, np.searchsorted(edges, start, "right") - 1, start, end, hashes)
 
 
@@ -154,11 +175,8 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     total = len(words.hash)
     if total < n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    up, down = powers(total + 1)
-    sums = np.zeros(total + 1, np.uint64)
-    np.cumsum(words.hash * up[:-1], out=sums[1:])
     at = np.flatnonzero(words.text[: total - n + 1] == words.text[n - 1 :])
-    return mix((sums[at + n] - sums[at]) * down[at]), at
+    return hash_runs(words.hash, at, at + n), at
 
 
 def groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
