@@ -20,6 +20,8 @@ generator and a broadcast join on (pipeline, position).
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,16 +48,40 @@ PROGRESS = ("A", "C")
 
 @dataclass(frozen=True)
 class Weeks:
-    """Report weeks from the Monday ``first`` to the Monday ``last``, inclusive."""
+    """Report weeks from the Monday ``first`` to the Monday ``last``, inclusive.
+
+    With ``only``, just those of its Mondays are reported, and the rows of the
+    weeks between are not read.
+    """
 
     first: dt.date
     last: dt.date
+    only: tuple[dt.date, ...] = ()
 
     @classmethod
     def of(cls, first, last=None) -> "Weeks":
         first = monday_of(first)
         return cls(first, monday_of(last) if last is not None else first)
 
+    @classmethod
+    def each(cls, mondays: list[dt.date]) -> "Weeks":
+        """Exactly the given weeks, of which there is at least one."""
+        weeks = sorted(map(monday_of, mondays))
+        return cls(weeks[0], weeks[-1], tuple(weeks))
+
+    def holds(self, column: str, literal: Callable[[dt.date], Column]) -> Column:
+        """Whether ``column`` lies in the report weeks: one range for each run of adjacent weeks."""
+        spans: list[list[dt.date]] = []
+        for week in self.only or (self.first,):
+            if spans and spans[-1][1] == week:
+                spans[-1][1] = week + dt.timedelta(days=7)
+            else:
+                spans.append([week, week + dt.timedelta(days=7)])
+        if not self.only:
+            spans[-1][1] = self.last + dt.timedelta(days=7)
+        within = [(F.col(column) >= literal(start)) & (F.col(column) < literal(end)) for start, end in spans]
+        return functools.reduce(lambda a, b: a | b, within)
+
     @classmethod
     def for_run_date(cls, run_date) -> "Weeks":
         return cls.of(report_week(run_date)[0])
@@ -88,11 +114,13 @@ class Funnel:
 
     @staticmethod
     def _week_slice(log: DataFrame, weeks: Weeks) -> DataFrame:
-        """A log cut to the report weeks' edit-date partitions, when it has them."""
+        """A log cut to the report weeks: by edit-date partitions, when it has them, and by time
+        where weeks are left out between."""
+        if weeks.only:
+            log = log.where(weeks.holds("updated_at_dt", ts_literal))
         if EDIT_DATE not in log.columns:
             return log
-        days = F.col(EDIT_DATE).between(date_literal(weeks.first), date_literal(weeks.last + dt.timedelta(days=6)))
-        return log.where(days).drop(EDIT_DATE)
+        return log.where(weeks.holds(EDIT_DATE, date_literal)).drop(EDIT_DATE)
 
     def _positions(self) -> DataFrame:
         return self.cat.hint(self.cat.positions)

@@ -213,3 +213,24 @@ stale AS (SELECT DISTINCT CAST(date_trunc('week', updated_at_dt) AS DATE) AS w F
 SELECT {REPORT_COLUMNS} FROM ({FUNNEL_ROWS_SQL}) f
 WHERE {ALL_WEEKS} AND week_start IN (SELECT w FROM stale)
 """
+
+
+def _in_time(table: str) -> str:
+    return f"{table}_in_time AS (SELECT * FROM {table} WHERE ts_captured < date_trunc('week', updated_at_dt) + INTERVAL 8 DAY)"
+
+
+REPORTED_ROWS_SQL = FUNNEL_ROWS_SQL.replace("FROM lead_changes", "FROM lead_changes_in_time").replace(
+    "FROM status_changes", "FROM status_changes_in_time")
+
+FUNNEL_RESTATEMENT_SQL = f"""
+WITH {_in_time('lead_changes')}, {_in_time('status_changes')},
+now_leads AS (SELECT DISTINCT week_start, funnel_type, stage_id, lead_id FROM ({FUNNEL_ROWS_SQL}) f
+              WHERE {ALL_WEEKS} AND lead_id IS NOT NULL),
+then_leads AS (SELECT DISTINCT week_start, funnel_type, stage_id, lead_id FROM ({REPORTED_ROWS_SQL}) f
+               WHERE {ALL_WEEKS} AND lead_id IS NOT NULL)
+SELECT week_start, funnel_type, stage_id, count(t.l) AS reported_leads, count(n.l) AS current_leads,
+       count(n.l) - count(t.l + n.l) AS added_leads, count(t.l) - count(t.l + n.l) AS removed_leads
+FROM (SELECT *, lead_id AS l FROM now_leads) n FULL JOIN (SELECT *, lead_id AS l FROM then_leads) t
+     USING (week_start, funnel_type, stage_id, lead_id)
+GROUP BY 1, 2, 3
+"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import LOST_STATUS, MAIN_PIPELINE, WON_STATUS
-from ..functions.columns import micros_between, week_monday
+from ..functions.columns import int_sort, micros_between, week_monday
+from ..operators.sequence import last_before
 from ..operators.stages import stage_positions
 from ..session import bounded_broadcast
 from ..sources.tables import load_table
@@ -164,3 +165,55 @@ def reopen_outcomes(spark: SparkSession, location: str, horizon_days: int = REOP
         "id", "pipeline_id", F.col("updated_at_dt").alias("reopened_ts"), F.col("status_id").alias("reopened_to"),
         outcome.alias("outcome"), F.when(in_time, nxt["ts"]).alias("outcome_ts"),
         F.when(in_time, days).alias("days_to_outcome"))
+
+
+# -- gaps of the move log --------------------------------------------------------------
+
+def repair_moves(edits: DataFrame, moves: DataFrame, stages: DataFrame) -> DataFrame:
+    """The moves of a log that lost some, completed from what both logs say about each lead's stage.
+
+    At each instant a lead stands in the stage that sorts last among those logged
+    for it; stages that the catalog does not know, or without an integer sort, do
+    not count. ``source`` tells how a move came about: ``logged`` as it is,
+    ``restored`` when its unknown origin ``'0'`` gives way to the stage that the
+    lead stood in before, and ``recovered`` when the lead changed its stage without
+    a logged move. All moves of a lead at one instant are settled in one row,
+    so the logs are grouped once and joined with nothing but the catalog.
+    """
+    known = bounded_broadcast(stages.select(
+        F.col("id").alias("_pipeline"), F.col("status_id").alias("_status"), int_sort("status_sort").alias("sort"))
+        .where(F.col("sort").isNotNull()).distinct())
+    columns = ["id", "updated_at_dt", "pipeline_id", "status_id"]
+    rows = edits.select(*columns, F.lit(None).cast("string").alias("old_status_id"), F.lit(False).alias("moved")) \
+        .unionByName(moves.select(*columns, "old_status_id", F.lit(True).alias("moved")))
+    rows = rows.join(known, (F.col("pipeline_id").try_cast("bigint") == F.col("_pipeline"))
+                     & (F.col("status_id") == F.col("_status")), "left")
+    points = rows.groupBy("id", "updated_at_dt").agg(
+        F.max(F.when(F.col("sort").isNotNull(), F.struct("sort", "status_id", "pipeline_id"))).alias("state"),
+        F.collect_set(F.when(F.col("moved"), F.struct("pipeline_id", "old_status_id", "status_id"))).alias("moves"))
+    points = last_before(points, "id", "state", "before")
+    before, now = F.col("before.status_id"), F.col("state")
+
+    def found(m: Column) -> Column:
+        lost_origin = F.coalesce((m["old_status_id"] == F.lit("0")) & (before != m["status_id"]), F.lit(False))
+        return F.struct(m["pipeline_id"].alias("pipeline_id"),
+                        F.when(lost_origin, before).otherwise(m["old_status_id"]).alias("old_status_id"),
+                        m["status_id"].alias("status_id"),
+                        F.when(lost_origin, F.lit("restored")).otherwise(F.lit("logged")).alias("source"))
+
+    def logged_too(m: Column) -> Column:
+        return F.exists("moves", lambda x: (x["pipeline_id"] == m["pipeline_id"]) & (x["status_id"] == m["status_id"])
+                        & x["old_status_id"].eqNullSafe(m["old_status_id"]))
+
+    kept = F.filter(F.transform("moves", found), lambda m: (m["source"] == F.lit("logged")) | ~logged_too(m))
+    captured = F.exists("moves", lambda x: (x["pipeline_id"] == now["pipeline_id"]) & (x["status_id"] == now["status_id"]))
+    missing = F.struct(now["pipeline_id"].alias("pipeline_id"), before.alias("old_status_id"),
+                       now["status_id"].alias("status_id"), F.lit("recovered").alias("source"))
+    missing = F.when((before != now["status_id"]) & ~captured, F.array(missing))
+    all_moves = points.select("id", "updated_at_dt", F.explode(F.concat(kept, F.coalesce(missing, F.array()))).alias("m"))
+    return all_moves.select("id", "m.pipeline_id", "m.old_status_id", "m.status_id", "updated_at_dt", "m.source")
+
+
+def move_log_repair(spark: SparkSession, location: str) -> DataFrame:
+    """The whole stage-move log with lost origins restored and uncaptured moves added."""
+    return repair_moves(*(load_table(spark, location, t) for t in ("lead_changes", "status_changes", "stages")))

@@ -64,3 +64,35 @@ SELECT id, pipeline_id, reopened_ts, reopened_to,
        CASE WHEN d <= 28 THEN d END AS days_to_outcome
 FROM o
 """
+
+MOVE_LOG_REPAIR_SQL = """
+WITH cat AS (
+  SELECT DISTINCT id AS p, status_id AS s, TRY_CAST(trim(status_sort) AS INTEGER) AS sort FROM stages
+  WHERE regexp_full_match(status_sort, ' *-?[0-9]+ *')
+),
+both_logs AS (SELECT id, pipeline_id, status_id, updated_at_dt FROM lead_changes
+              UNION ALL SELECT id, pipeline_id, status_id, updated_at_dt FROM status_changes),
+ranked AS (
+  SELECT b.*, row_number() OVER (PARTITION BY b.id, b.updated_at_dt
+                                 ORDER BY sort DESC, b.status_id DESC, b.pipeline_id DESC) AS rn
+  FROM both_logs b JOIN cat ON cat.p = TRY_CAST(b.pipeline_id AS BIGINT) AND cat.s = b.status_id WHERE sort IS NOT NULL
+),
+states AS (SELECT id, pipeline_id, status_id, updated_at_dt,
+                  lag(status_id) OVER (PARTITION BY id ORDER BY updated_at_dt) AS previous FROM ranked WHERE rn = 1),
+logged AS (SELECT DISTINCT id, pipeline_id, old_status_id, status_id, updated_at_dt FROM status_changes),
+placed AS (SELECT l.*, s.status_id AS before FROM logged l
+           ASOF LEFT JOIN states s ON l.id = s.id AND l.updated_at_dt > s.updated_at_dt),
+found AS (
+  SELECT id, pipeline_id,
+         CASE WHEN old_status_id = '0' AND before <> status_id THEN before ELSE old_status_id END AS old_status_id,
+         status_id, updated_at_dt,
+         CASE WHEN old_status_id = '0' AND before <> status_id THEN 'restored' ELSE 'logged' END AS source
+  FROM placed
+  UNION ALL
+  SELECT id, pipeline_id, previous, status_id, updated_at_dt, 'recovered' FROM states s
+  WHERE previous <> status_id AND NOT EXISTS (
+    SELECT 1 FROM logged l WHERE l.id = s.id AND l.pipeline_id = s.pipeline_id AND l.status_id = s.status_id
+                             AND l.updated_at_dt = s.updated_at_dt)
+)
+SELECT id, pipeline_id, old_status_id, status_id, updated_at_dt, min(source) AS source FROM found GROUP BY 1, 2, 3, 4, 5
+"""

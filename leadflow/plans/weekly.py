@@ -81,9 +81,7 @@ def backfill(spark: SparkSession, tables: CrmTables, target: str,
     funnel = Funnel(tables, params)
     for i in range(0, len(todo), weeks_per_step):
         step = todo[i:i + weeks_per_step]
-        rows = funnel.report_rows(Weeks.of(step[0], step[-1]))
-        rows = rows.where(F.col("week_start").isin([date_literal(w) for w in step]))
-        table.replace_weeks(rows, step)
+        table.replace_weeks(funnel.report_rows(Weeks.each(step)), step)
         spark.createDataFrame([(w,) for w in step], PROGRESS_SCHEMA) \
             .write.mode("append").parquet(progress)
     return todo
@@ -113,12 +111,16 @@ def refresh_late_weeks(spark: SparkSession, tables: CrmTables, target: str,
     """
     weeks = sorted(r[0] for r in stale_weeks(tables, first, last).collect())
     if weeks:
-        rows = Funnel(tables, params).report_rows(Weeks.of(weeks[0], weeks[-1]))
-        rows = rows.where(F.col("week_start").isin([date_literal(w) for w in weeks]))
-        FunnelTable(spark, target).replace_weeks(rows, weeks)
+        FunnelTable(spark, target).replace_weeks(Funnel(tables, params).report_rows(Weeks.each(weeks)), weeks)
     return weeks
 
 
+def as_reported(tables: CrmTables) -> CrmTables:
+    """The tables as each week's report saw them: without the rows of a week that were captured after it."""
+    in_time = F.col("ts_captured") < F.date_add(week_monday("updated_at_dt"), 8).cast("timestamp_ntz")
+    return CrmTables(tables.lead_changes.where(in_time), tables.status_changes.where(in_time), tables.stages, tables.leads)
+
+
 # -- reports ---------------------------------------------------------------------
 
 def new_lead_progress(spark: SparkSession, location: str, run_date=RUN_DATE) -> DataFrame:
@@ -177,10 +179,37 @@ def funnel_backfill(spark: SparkSession, location: str) -> DataFrame:
 
 
 def late_week_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """Replace the weeks whose inputs arrived after their report in a funnel table, and read them back."""
-    target = scratch_path(spark, "late_week_refresh")
-    refresh_late_weeks(spark, CrmTables.load(spark, location), target, first=LOG_FIRST_MONDAY, last=LOG_LAST_MONDAY)
-    return FunnelTable(spark, target).read()
+    """Fill a funnel table as the weekly reports left it, replace the weeks that late rows changed, and read
+    those weeks back."""
+    tables, target = CrmTables.load(spark, location), scratch_path(spark, "late_week_refresh")
+    table = FunnelTable(spark, target)
+    table.append(Funnel(as_reported(tables)).report_rows(Weeks.of(LOG_FIRST_MONDAY, LOG_LAST_MONDAY)))
+    weeks = refresh_late_weeks(spark, tables, target, first=LOG_FIRST_MONDAY, last=LOG_LAST_MONDAY)
+    return table.read().where(F.col("week_start").isin([date_literal(w) for w in weeks]))
+
+
+def restated_leads(tables: CrmTables, weeks: Weeks, params: FunnelParams = FunnelParams()) -> DataFrame:
+    """Leads per week, funnel type and stage as reported and as known now, and how many came and went since.
+
+    Both versions of the report are one plan each over all weeks. They meet as rows with
+    a mark, which are grouped by lead first, so no join of the versions is needed.
+    """
+    key = ["week_start", "funnel_type", "stage_id"]
+
+    def leads(version: CrmTables, now: bool) -> DataFrame:
+        rows = Funnel(version, params).report_rows(weeks).where(F.col("lead_id").isNotNull())
+        return rows.select(*key, "lead_id", F.lit(not now).alias("reported"), F.lit(now).alias("current"))
+
+    both = leads(as_reported(tables), False).unionByName(leads(tables, True))
+    both = both.groupBy(*key, "lead_id").agg(F.max("reported").alias("reported"), F.max("current").alias("current"))
+    return both.groupBy(*key).agg(
+        F.count_if("reported").alias("reported_leads"), F.count_if("current").alias("current_leads"),
+        F.count_if(~F.col("reported")).alias("added_leads"), F.count_if(~F.col("current")).alias("removed_leads"))
+
+
+def funnel_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """What late rows changed in the funnel of every week since it was reported."""
+    return restated_leads(CrmTables.load(spark, location), Weeks.of(LOG_FIRST_MONDAY, LOG_LAST_MONDAY))
 
 
 def funnel_week_export(spark: SparkSession, location: str, run_date=RUN_DATE,
