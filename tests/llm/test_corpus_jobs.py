@@ -104,6 +104,42 @@ def test_every_link_within_a_group_is_counted(spark, monkeypatch):
         assert {i: found.get(i, 0) for i in wanted} == wanted
 
 
+def variants(rng: random.Random, base: list[str], count: int, most: int) -> list[str]:
+    out = []
+    for i in range(count):
+        changed = list(base)
+        for j in rng.sample(range(len(base)), 1 + i % most):
+            changed[j] = f"new{i}x{j}"
+        out.append(" ".join(changed))
+    return out
+
+
+@pytest.mark.parametrize("size", [2048, 9])
+def test_classes_match_brute_force_when_buckets_hold_several_groups(spark, monkeypatch, size):
+    """Chains of variants that drift apart, so that texts of one bucket belong to different groups."""
+    rng, texts = random.Random(size), []
+    base = words(80, 120).split()
+    for step in range(6):
+        texts += variants(rng, base, 9, 4)
+        for j in rng.sample(range(120), 5):
+            base[j] = f"drift{step}x{j}"
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    leader = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            leader[i] = min(leader[j] for j, b in enumerate(sets) if len(a & b) / len(a | b) >= 0.8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", size)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.join_alike(docs, recall=1 - 1e-9)[0].collect()}
+    assert found == dict(enumerate(leader)) and 1 < len(set(leader)) < len(texts)
+
+
+def test_different_texts_under_one_id_are_kept_each(spark):
+    a, b, c = words(90, 80), words(91, 80), words(92, 80)
+    docs = spark.createDataFrame([(1, a), (2, b), (2, a + " x"), (3, c), (3, c), (4, b), (3, b)], "doc_id long, text string")
+    assert sorted(near_duplicates.keep_one_of_each(docs).collect()) == sorted([(1, a), (2, b), (3, c)])
+
+
 def test_mix_reaches_targets_and_repeats_at_most_three_times(spark):
     rows = [(i, words(i, 20 + i % 90), f"s{i % 5}" if i % 7 else None) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -154,6 +190,31 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(odd):
     assert max(end.values()) <= 4096 and packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    """Texts put together from accents, apostrophes, digits, odd spaces and special strings."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    vocabulary = token_pieces.read_vocabulary()
+    tokenizer, ours, rng = Tokenizer.from_str(vocabulary), token_pieces.WordIds(vocabulary), random.Random(6)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|", "endoftext", "|>", "it's", "Don't", "'s", "'", "\u00e9", "e\u0301", "\u4e2d", "12",
+             "\u0130", "\u00df", " ", "  ", "\u00a0", "\u2003", "\n", "\x1c", "!?", "ABC", "x1"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(3000)] + [None, ""]
+    ids, edges = ours.of(pa.array(texts))
+    for text, a, b in zip(texts, edges[:-1], edges[1:]):
+        assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1], repr(text)
+
+
+def test_word_hashes_do_not_depend_on_the_text_around():
+    """Words longer than a stretch, and texts that span several, hash as they do alone."""
+    import pyarrow as pa
+    from leadflow.llm.words import STRETCH, find_words, windows
+    long = "ab" * (2 * STRETCH)
+    text = " ".join(f"w{i % 977}" for i in range(60_000))
+    both, alone = find_words(pa.array(["x y", text + " " + long])), find_words(pa.array([long, "w5"]))
+    assert both.hash[-1] == alone.hash[0] and both.hash[7] == alone.hash[1] and len(set(both.hash.tolist())) == 980
+    assert windows(both, 13)[0][0] == windows(both, 13)[0][977]
+
+
 def test_archives_return_every_payload(spark):
     long = "WARC/1.1\r\n" + "é" * 70_000 + "WARC/1.1"
     html = {5: "x" * 200, 3: "x" * 200, 4: "x" * 200, 1: None, 2: "short", 6: "short", 7: long, 8: long, 9: "WARC/1.1\r\n\r\n"}
