@@ -108,9 +108,11 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """Counts, ``base_failed``, the host's figures and ``kept`` for each document, without its text.
 
     A document is kept if it breaks no rule and the rate of its host is at most ``MAX_HOST_RATE``. Documents
-    without a host form a group of their own. Repeated rows are judged each; no rows give no rows.
+    without a host form a group of their own. Repeated rows are judged each; no rows give no rows. Columns of
+    ``docs`` with the name of a new one are replaced.
     """
-    counted = stored(count_text(docs).drop("text"), "host-rules")
+    replaced = {"host_docs", "host_failed", "host_rate", "base_failed", "kept"} - {host}
+    counted = stored(count_text(docs.drop(*replaced)).drop("text"), "host-rules")
     rates = host_rates(counted, host, rules_failed())
     judged = counted.join(rates, counted[host].eqNullSafe(rates["host"]), "left").drop(rates["host"])
     return judged.withColumns({

@@ -180,11 +180,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", siz
     return net
 
 
-def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, by the whole ``text``. Null texts count as empty."""
+def score_toxicity(docs: DataFrame, net: Network, column: str = "toxicity") -> DataFrame:
+    """``docs`` with the score ``column``, from 0 to 1, by the whole ``text``. Null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(net)
     return add_columns(docs, lambda batch: [pa.array(shared.value.score(*word_buckets(batch.column("text"))))],
-                       "toxicity double")
+                       f"{column} double")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -192,7 +192,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     net = learn_toxicity(docs, labels)
     limits = F.create_map(*(F.lit(x) for item in {"": THRESHOLD, **net.thresholds}.items() for x in item))
     limit = F.coalesce(F.try_element_at(limits, F.coalesce("lang", F.lit(""))), F.lit(THRESHOLD))
-    return score_toxicity(docs, net).where(F.col("toxicity") < limit).drop("toxicity")
+    scored = score_toxicity(docs, net, "_toxicity_score")
+    return scored.where(F.col("_toxicity_score") < limit).drop("_toxicity_score")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
