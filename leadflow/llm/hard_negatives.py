@@ -95,25 +95,30 @@ class Block:
         return np.array([sum(int(a) * int(b) for a, b in zip(x, vector)) for x in own], np.int64)
 
 
-def best_in_window(block: Block, rows: np.ndarray, anchors: Block, i: int, count: int, low: float,
-                   high: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` highest scores from ``low`` to ``high`` among ``rows`` with anchor ``i``: rows and scores.
+def best_in_windows(block: Block, rows: np.ndarray, anchors: Block, i: int, count: int,
+                    windows: list[tuple[float, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each window (least and greatest score) the ``count`` highest scores in it among ``rows`` with anchor ``i``.
 
     ``rows`` rise, so that equal scores come in the order of ids. On each level a row stays if its greatest
-    score reaches the window and the least scores of ``count`` rows that are surely inside it.
+    score reaches a window and the least scores of ``count`` rows that are surely inside it. Returns rows and scores.
     """
     for level in range(len(LEVELS)):
         if len(rows) <= count:
             break
         least, greatest = block.bounds(level, rows, anchors, i)
-        inside = least[(greatest <= high) & (least >= low)]
-        floor = max(low, np.partition(inside, -count)[-count]) if len(inside) >= count else low
-        rows = rows[(greatest >= floor) & (least <= high)]
-    score = block.scores(rows, anchors, i)
-    fits = (score >= low) & (score <= high)
-    rows, score = rows[fits], score[fits]
-    order = np.argsort(-score, kind="stable")[:count]
-    return rows[order], score[order]
+        stays = np.zeros(len(rows), bool)
+        for low, high in windows:
+            inside = least[(greatest <= high) & (least >= low)]
+            floor = max(low, np.partition(inside, -count)[-count]) if len(inside) >= count else low
+            stays |= (greatest >= floor) & (least <= high)
+        rows = rows[stays]
+    score, out = block.scores(rows, anchors, i), []
+    order = np.argsort(-score, kind="stable")
+    rows, score = rows[order], score[order]
+    for low, high in windows:
+        first = np.flatnonzero((score >= low) & (score <= high))[:count]
+        out.append((rows[first], score[first]))
+    return out
 
 
 def _meet(anchors: DataFrame, rows: DataFrame, run, schema: str) -> DataFrame:
@@ -153,7 +158,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
             of_label = {label: np.flatnonzero(block.labels == label) for label in np.unique(own.labels)}
             for i, anchor in enumerate(own.ids):
                 same = of_label[own.labels[i]]
-                found, score = best_in_window(block, same[block.ids[same] != anchor], own, i, positives, -np.inf, np.inf)
+                same = same[block.ids[same] != anchor]
+                (found, score), = best_in_windows(block, same, own, i, positives, [(-np.inf, np.inf)])
                 out += zip([anchor] * len(found), block.ids[found], score)
         return _table(out, ["anchor_id", "positive_id", "score"])
 
@@ -170,11 +176,11 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
             wanted = dict(zip(anchors.column("vec_id").to_pylist(), anchors.column("positives").to_pylist()))
             of_other = {label: np.flatnonzero(block.labels != label) for label in np.unique(own.labels)}
             for i, anchor in enumerate(own.ids):
-                for positive in wanted[anchor]:
-                    score = positive["score"]
-                    low, high = -(-least * score // 100), most * score // 100
-                    rows, scores = best_in_window(block, of_other[own.labels[i]], own, i, negatives, low, high)
-                    out += ((anchor, positive["positive_id"], x, score, y) for x, y in zip(block.ids[rows], scores))
+                ids, scores = zip(*((p["positive_id"], p["score"]) for p in wanted[anchor]))
+                windows = [(-(-least * x // 100), most * x // 100) for x in scores]
+                best = best_in_windows(block, of_other[own.labels[i]], own, i, negatives, windows)
+                for positive, score, (rows, found) in zip(ids, scores, best):
+                    out += ((anchor, positive, x, score, y) for x, y in zip(block.ids[rows], found))
         return _table(out, ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
     found = _meet(asked, rows, find_negatives,
