@@ -86,15 +86,18 @@ def stage_path_counts(spark: SparkSession, location: str) -> DataFrame:
             .select("pipeline_id", "path", F.size("path").cast("int").alias("path_length"), "leads"))
 
 
-def status_intervals(log: DataFrame) -> DataFrame:
-    """Type-2 intervals: consecutive edits of a lead with the same pipeline and stage."""
+def status_intervals(log: DataFrame, keep_first: bool = False) -> DataFrame:
+    """Type-2 intervals: consecutive edits of a lead with the same pipeline and stage.
+
+    With ``keep_first`` each interval has the place of its first edit in the order of edits.
+    """
     rows = order_within(log, "id", STATE_ORDER, ["pipeline_id", "status_id"])
     starts = ((F.col("seq") == F.lit(1))
               | ~F.col("prev_pipeline_id").eqNullSafe(F.col("pipeline_id"))
               | ~F.col("prev_status_id").eqNullSafe(F.col("status_id")))
     rows = running_count(rows.withColumn("_start", starts), "id", "_start")
     intervals = rows.groupBy("id", "run").agg(
-        F.min(F.struct("seq", "pipeline_id", "status_id", "updated_at_dt")).alias("first"),
+        F.min(F.struct("seq", *STATE_ORDER)).alias("first"),
         F.count(F.lit(1)).alias("edits"))
     nxt = intervals.select(F.col("id").alias("_nid"), (F.col("run") - 1).alias("_nrun"),
                            F.col("first.updated_at_dt").alias("valid_to"))
@@ -102,7 +105,8 @@ def status_intervals(log: DataFrame) -> DataFrame:
     return out.select(
         "id", F.col("first.pipeline_id").alias("pipeline_id"), F.col("first.status_id").alias("status_id"),
         F.col("first.updated_at_dt").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), "edits")
+        F.col("valid_to").isNull().alias("is_current"), "edits",
+        *([F.struct(*(F.col(f"first.{c}").alias(c) for c in STATE_ORDER)).alias("first_edit")] if keep_first else []))
 
 
 HISTORY_SCHEMA = T.StructType([
@@ -110,6 +114,9 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("status_id", T.StringType()), T.StructField("valid_from", T.TimestampNTZType()),
     T.StructField("valid_to", T.TimestampNTZType()), T.StructField("is_current", T.BooleanType()),
     T.StructField("edits", T.LongType()),
+    T.StructField("first_edit", T.StructType([
+        T.StructField("updated_at_dt", T.TimestampNTZType()), T.StructField("ts_captured", T.TimestampNTZType()),
+        T.StructField("pipeline_id", T.StringType()), T.StructField("status_id", T.StringType())])),
 ])
 
 
@@ -122,7 +129,7 @@ def update_status_history(spark: SparkSession, edits: DataFrame, folder: str, da
     """
     table = MergedTable(spark, folder, HISTORY_SCHEMA)
     table.merge(edits, dates, dates_per_merge, merge_status_history)
-    return table.read()
+    return table.read().drop("first_edit")
 
 
 def lead_status_history(spark: SparkSession, location: str) -> DataFrame:
@@ -134,17 +141,22 @@ def lead_status_history(spark: SparkSession, location: str) -> DataFrame:
 def merge_status_history(history: DataFrame | None, edits: DataFrame, batch: DataFrame) -> DataFrame:
     """The history table after a batch of new edits has been captured.
 
-    ``edits`` holds every edit captured so far, the batch included. Leads
-    without new edits keep their rows. For each lead in the batch, its chain is
-    rebuilt from its edits, which closes its open interval at the first new
-    stage (or extends it when the stage did not change) and adds the new
-    intervals; an edit older than the open interval lands in its right place.
+    ``edits`` holds every edit captured so far, the batch included. A lead's history
+    changes from the interval on that its earliest new edit falls in: mostly the
+    open one, or a closed one when an edit is late. Only edits from there on are
+    read again; they extend, split or add intervals. All earlier intervals, and
+    all leads without new edits, stay as they are.
     """
-    touched = batch.select("id").distinct()
-    rebuilt = status_intervals(edits.join(touched, "id", "left_semi"))
     if history is None:
-        return rebuilt
-    return history.join(touched, "id", "left_anti").unionByName(rebuilt)
+        return status_intervals(batch, keep_first=True)
+    new = batch.groupBy("id").agg(F.min(F.struct(*STATE_ORDER)).alias("_new"))
+    reached = F.max(F.when(F.col("first_edit") <= F.col("_new"), F.col("first_edit")))
+    hit = new.join(history.select("id", "first_edit"), "id", "left").groupBy("id").agg(reached.alias("_from"))
+    hit = hit.withColumn("_hit", F.lit(True))
+    kept = history.join(hit, "id", "left").where(F.col("_hit").isNull() | (F.col("first_edit") < F.col("_from")))
+    again = edits.select("id", *STATE_ORDER).join(hit, "id").where(
+        F.col("_from").isNull() | (F.struct(*STATE_ORDER) >= F.col("_from")))
+    return kept.select(history.columns).unionByName(status_intervals(again.drop("_from", "_hit"), keep_first=True))
 
 
 def stage_dwell_times(spark: SparkSession, location: str) -> DataFrame:

@@ -104,7 +104,7 @@ def test_history_merged_batch_by_batch_equals_one_pass(spark):
         seen = batch if seen is None else seen.unionByName(batch)
         history = merge_status_history(history, seen, batch)
         history = spark.createDataFrame(history.collect(), history.schema)
-    assert spark_bag(history) == spark_bag(status_intervals(log))
+    assert spark_bag(history) == spark_bag(status_intervals(log, keep_first=True))
 
 
 def test_stored_history_takes_a_late_edit_into_a_closed_interval(spark):
