@@ -3,7 +3,8 @@
 Each curve is a Hilbert order of the vectors after a random projection and a random shift, cut by quantiles
 into ranges of equal size. A query looks at the ranges around its own place on every curve, computes exact
 distances there, and the results of all curves are merged. Vectors that are near each other are often near
-on some curve, though not on each.
+on some curve, though not on each. How far a query has to look depends on the vectors: it is measured on a
+few queries whose true neighbours are found first.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,11 @@ from .batches import read_corpus, stored
 #: Curves, projected dimensions, and bits of each.
 CURVES, AXES, BITS = 4, 6, 7
 #: Vectors in a range at most, about, and the least number of ranges on a curve.
-RANGE_ROWS, LEAST_RANGES = 8192, 16
+RANGE_ROWS, LEAST_RANGES = 8192, 64
 #: Queries that one task compares with a range at most, about.
 QUERY_ROWS = 8192
-#: The share of a curve that a query looks at. Vectors without any structure need this much for a recall of
-#: over 0.9, whatever their number; clustered ones need far less.
-WINDOW = 0.55
+#: The share of true neighbours to find, and the queries at most that the window is measured on.
+RECALL, SAMPLE = 0.95, 128
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -76,12 +77,62 @@ def with_keys(vectors: DataFrame, curves: int) -> DataFrame:
     return vectors.mapInArrow(run, "vec_id long, vector array<double>, keys array<double>")
 
 
-def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int = CURVES,
-            window: float = WINDOW) -> DataFrame:
+def _search(own: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, count: int) -> pa.Table:
+    """The ``count`` nearest of the rows (``ids`` in rising order, ``v``) for each query (``own``, ``q``), itself left out."""
+    out, norms = [], (v * v).sum(1)
+    for i in range(len(q) if len(v) else 0):
+        rough = norms - 2 * (v @ q[i])
+        rough[ids == own[i]] = np.inf
+        limit = np.partition(rough, min(count, len(rough)) - 1)[min(count, len(rough)) - 1]
+        near = np.flatnonzero((rough <= limit + 1e-9 * (1 + abs(limit))) & (ids != own[i]))
+        score = np.sqrt(((v[near] - q[i]) ** 2).sum(1))
+        best = np.argsort(score, kind="stable")[:count]
+        out += zip([own[i]] * len(best), ids[near[best]], score[best])
+    query, found, score = zip(*out) if out else ((), (), ())
+    return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()),
+                     "score": pa.array(score, pa.float64())})
+
+
+_FOUND = "query_id long, vec_id long, score double"
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn(
+        "rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
+def needed_reach(rows: DataFrame, queries: Column, count: int, curves: int, recall: float) -> int:
+    """How many ranges to each side a query has to look at on every curve to find that share of its neighbours.
+
+    ``rows`` has ``vec_id``, ``vector`` and the range on each curve, ``r0`` and so on. Up to ``SAMPLE`` queries, the first by
+    a hash of the id, are compared with all rows. A neighbour is found if it is near enough on any curve.
+    """
+    asked = rows.where(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toArrow()
+    if not asked.num_rows:
+        return 0
+    own, q = asked.column("vec_id").to_numpy(), _matrix(asked.column("vector").combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                batch = batch.sort_by("vec_id")
+                yield from _search(own, q, batch.column("vec_id").to_numpy(), _matrix(batch.column("vector")), count).to_batches()
+
+    true = _best(rows.select("vec_id", "vector").mapInArrow(compare, _FOUND), count)
+    places = [f"r{i}" for i in range(curves)]
+    ends = rows.select("vec_id", F.array(*places).alias("at"))
+    pairs = true.join(ends, "vec_id").join(ends.select(F.col("vec_id").alias("query_id"), F.col("at").alias("from")), "query_id")
+    apart = F.array_min(F.zip_with("at", "from", lambda a, b: F.abs(a - b)))
+    steps = [r[0] for r in pairs.select(apart).collect()]  # SAMPLE * count numbers at most
+    return int(np.quantile(steps, recall, method="higher")) if steps else 0
+
+
+def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int = CURVES, recall: float = RECALL) -> DataFrame:
     """The ``count`` nearest rows found for each row of ``vectors`` (``vec_id``, ``vector``) where ``queries`` is true.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double precision; ties go
-    to the smaller id. A row is not its own neighbour. Vectors that are null or zero, or hold a null or a
+    to the smaller id. About ``recall`` of the true neighbours are found. A row is not its own neighbour. Vectors that are null or zero, or hold a null or a
     value that is not finite, take no part, nor do rows without an id. All others must have the same length. Of
     rows with the same id and distance, one counts.
     """
@@ -95,17 +146,22 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int =
     spread = float((bounds["high"] or 0) - (bounds["low"] or 0) + 1)
     own = (F.col("vec_id") - (bounds["low"] or 0)) / spread
     places = [(F.col("keys")[i] + own).alias(f"p{i}") for i in range(curves)]
+    names = [f"{kind}{i}" for kind in "pk" for i in range(curves)]
     rows = rows.select("vec_id", "vector", *places, *(F.col("keys")[i].alias(f"k{i}") for i in range(curves)))
-    cuts = rows.approxQuantile([f"p{i}" for i in range(curves)], [i / ranges for i in range(1, ranges)], 0.1 / ranges)
-
-    def place(cut: list[float], key: str) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, cut)), lambda x: x <= F.col(key))) if cut else F.lit(0)
-
+    cuts = rows.approxQuantile(names[:curves], [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    splits = [[-float("inf"), *sorted(set(cut)), float("inf")] for cut in cuts]
+    if min(map(len, splits)) > 2:
+        bucketizer = Bucketizer(splitsArray=splits * 2, inputCols=names, outputCols=[f"{x}_range" for x in names])
+        rows = bucketizer.transform(rows)
+    else:
+        rows = rows.withColumns({f"{x}_range": F.lit(0) for x in names})
+    rows = stored(rows.select("vec_id", "vector", *(F.col(f"p{i}_range").cast("int").alias(f"r{i}") for i in range(curves)),
+                              *(F.col(f"k{i}_range").cast("int").alias(f"f{i}") for i in range(curves))), "nearest-ranges")
     on_curves = rows.select("vec_id", "vector", F.explode(F.array(*(F.struct(
-        F.lit(i).alias("curve"), place(cuts[i], f"p{i}").alias("range"), place(cuts[i], f"k{i}").alias("first"))
+        F.lit(i).alias("curve"), F.col(f"r{i}").alias("range"), F.col(f"f{i}").alias("first"))
         for i in range(curves)))).alias("at")).select("vec_id", "vector", "at.*")
     # in a small table, the window is widened until it holds the row itself and enough others on either side
-    reach = max(1, round(window * ranges / 2), -(-(count + 1) * ranges // max(bounds["rows"], 1)))
+    reach = max(needed_reach(rows, queries, count, curves, recall), -(-(count + 1) * ranges // max(bounds["rows"], 1)))
     # equal vectors are in order of their ids, so the smallest ids are where their common place begins
     looks = F.array_distinct(F.concat(
         F.sequence(F.greatest(F.col("range") - reach, F.lit(0)), F.least(F.col("range") + reach, F.lit(ranges - 1))),
@@ -118,29 +174,14 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, curves: int =
         "curve", "range", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "vector")
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out = []
-        if queries.num_rows and rows.num_rows:
-            rows = rows.sort_by("vec_id")
-            ids, v = rows.column("vec_id").to_numpy(), _matrix(rows.column("vector").combine_chunks())
-            own, q = queries.column("vec_id").to_numpy(), _matrix(queries.column("vector").combine_chunks())
-            norms = (v * v).sum(1)
-            for i in range(len(q)):
-                rough = norms - 2 * (v @ q[i])
-                rough[ids == own[i]] = np.inf
-                limit = np.partition(rough, min(count, len(rough)) - 1)[min(count, len(rough)) - 1]
-                near = np.flatnonzero((rough <= limit + 1e-9 * (1 + abs(limit))) & (ids != own[i]))
-                score = np.sqrt(((v[near] - q[i]) ** 2).sum(1))
-                best = np.argsort(score, kind="stable")[:count]
-                out += zip([own[i]] * len(best), ids[near[best]], score[best])
-        query, found, score = zip(*out) if out else ((), (), ())
-        return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()),
-                         "score": pa.array(score, pa.float64())})
+        rows = rows.sort_by("vec_id")
+        sides = [x for t in (queries, rows) for x in (
+            t.column("vec_id").to_numpy(), _matrix(t.column("vector").combine_chunks()) if t.num_rows else np.zeros((0, 1)))]
+        return _search(*sides, count)
 
     found = asked.groupBy("curve", "range", "block").cogroup(searched.groupBy("curve", "range", "block")).applyInArrow(
-        search, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn(
-        "rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+        search, _FOUND)
+    return _best(found, count)
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
