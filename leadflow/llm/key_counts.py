@@ -4,7 +4,8 @@ A text of a thousand words has about as many n-grams, and most of them occur in
 for each would make shuffles many times the size of the corpus. Here documents are grouped in blocks
 and a block sends its distinct 64-bit keys once, packed in arrays:
 
-1. every block sends its sorted keys, with a number for each, cut into equal slices of the key space;
+1. every block sends its sorted keys, with a number for each, cut into equal slices of the key space; slices
+   without keys are not sent, so there are never more messages than keys;
 2. every slice merges what the blocks sent, and answers each with one number for each of its keys;
 3. every block meets its answers, in the order of its own sorted keys.
 
@@ -62,12 +63,13 @@ def ask_corpus(texts: DataFrame, blocks: int,
     def sent(table: pa.Table) -> pa.Table:
         keys, numbers = send(table)
         edges = np.searchsorted(keys >> shift, np.arange(slices + 1, dtype=np.uint64))
-        block = table.column("block")[0].as_py()
+        used = np.flatnonzero(np.diff(edges))
+        spans = list(zip(edges[used], edges[used + 1]))
         numbers, keys = numbers.astype(number), _packed(keys, skip, width)
         return pa.table({
-            "slice": pa.array(range(slices), pa.int32()), "block": pa.array([block] * slices, pa.int32()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
-            "numbers": pa.array([numbers[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
+            "slice": pa.array(used, pa.int32()), "block": pa.array([table.column("block")[0].as_py()] * len(used), pa.int32()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+            "numbers": pa.array([numbers[a:b].tobytes() for a, b in spans], pa.binary())})
 
     def answered(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -88,4 +90,4 @@ def answers_of(table: pa.Table, answer: str) -> np.ndarray:
     """The answers to a block in the order of its sorted keys."""
     order = np.argsort(table.column("slice").to_numpy())
     parts = table.column("answers")
-    return np.concatenate([np.frombuffer(parts[int(i)].as_buffer(), answer) for i in order])
+    return np.concatenate([np.zeros(0, answer), *(np.frombuffer(parts[int(i)].as_buffer(), answer) for i in order)])
