@@ -20,13 +20,17 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-#: Documents in a block, about. A block is handled in the memory of one task.
+#: Documents in a block, and bytes of their texts, about. A block is handled in the memory of one task.
 DOCS_PER_BLOCK = 2048
+BYTES_PER_BLOCK = 16 << 20
 
 
-def blocks_for(rows: int, least: int) -> int:
-    return max(least, rows // DOCS_PER_BLOCK + 1)
+def blocks_for(docs: DataFrame, least: int) -> int:
+    """How many blocks keep the documents and the bytes of ``text`` in each within bounds, on average."""
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return max(least, rows // DOCS_PER_BLOCK + 1, size // BYTES_PER_BLOCK + 1)
 
 
 def _packed(keys: np.ndarray, skip: int, width: int) -> np.ndarray:

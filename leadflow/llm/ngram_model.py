@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     """
     new = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
     names = {f.name.lower() for f in new}
-    blocks = blocks_for(docs.count(), partitions(docs.sparkSession))
+    blocks = blocks_for(docs, partitions(docs.sparkSession))
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "text" and c.lower() not in names]
     texts = docs.select(F.struct(*rest).alias("row"), "text", F.coalesce(trains, F.lit(False)).alias("trains"),
                         F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int").alias("block"))

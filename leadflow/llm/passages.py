@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     new = StructType.fromDDL("n_words long, n_removed long, removed array<struct<first: int, last: int>>")
     names = {f.name.lower() for f in new}
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in names])
-    blocks = blocks_for(docs.count(), partitions(docs.sparkSession))
+    blocks = blocks_for(docs, partitions(docs.sparkSession))
     texts = _in_blocks(docs.select(F.struct("*").alias("row")), blocks)
 
     def send(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -89,7 +89,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     beginnings and of itself, for phrases that occur ``least`` times or more. The empty phrase has the number of
     all words. Null texts are empty, and repeated rows count each.
     """
-    blocks = blocks_for(docs.count(), partitions(docs.sparkSession))
+    blocks = blocks_for(docs, partitions(docs.sparkSession))
     ranges = max(partitions(docs.sparkSession), blocks // 8)
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int").alias("block"))
