@@ -46,15 +46,26 @@ def _unpacked(data: pa.Scalar, width: int) -> np.ndarray:
     return keys.view(np.uint64).ravel()
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on: most numbers are small, and runs of 0 compress."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _numbers(data: pa.Scalar, number: str) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(number).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(number).ravel()
+
+
 def ask_corpus(texts: DataFrame, blocks: int,
-               send: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+               send: Callable[..., tuple[np.ndarray, np.ndarray]],
                merge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, list[int]]],
-               number: str, answer: str, width: int) -> DataFrame:
+               number: str, answer: str, width: int, known: DataFrame | None = None) -> DataFrame:
     """Steps 1 and 2 for ``texts``, which has an int column ``block``.
 
     ``send`` returns a block's distinct keys in rising order and a number for each, of numpy type ``number``.
     ``merge`` gets the keys of a slice from one block after another, with their numbers, and returns an answer
-    for each, of type ``answer``, and totals of the slice. Returns ``block``, ``slice``, ``answers`` (see
+    for each, of type ``answer``, and totals of the slice. With ``known``, the answers to an earlier question,
+    ``send`` also gets those of its block. Returns ``block``, ``slice``, ``answers`` (see
     :func:`answers_of`) and ``totals``, the same for all rows of a slice.
 
     ``width`` is how many bytes of a key travel, besides the bits that its slice stands for. Keys that differ
@@ -64,8 +75,8 @@ def ask_corpus(texts: DataFrame, blocks: int,
     skip = slices.bit_length() - 1
     shift = np.uint64(64 - skip)
 
-    def sent(table: pa.Table) -> pa.Table:
-        keys, numbers = send(table)
+    def sent(table: pa.Table, *answers: pa.Table) -> pa.Table:
+        keys, numbers = send(table, *answers)
         edges = np.searchsorted(keys >> shift, np.arange(slices + 1, dtype=np.uint64))
         used = np.flatnonzero(np.diff(edges))
         spans = list(zip(edges[used], edges[used + 1]))
@@ -73,20 +84,25 @@ def ask_corpus(texts: DataFrame, blocks: int,
         return pa.table({
             "slice": pa.array(used, pa.int32()), "block": pa.array([table.column("block")[0].as_py()] * len(used), pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-            "numbers": pa.array([numbers[a:b].tobytes() for a, b in spans], pa.binary())})
+            "numbers": pa.array([_planes(numbers[a:b]) for a, b in spans], pa.binary())})
 
     def answered(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         keys = [_unpacked(x, width) for x in table.column("keys")]
-        numbers = [np.frombuffer(x.as_buffer(), number) for x in table.column("numbers")]
+        numbers = [_numbers(x, number) for x in table.column("numbers")]
         answers, totals = merge(np.concatenate(keys), np.concatenate(numbers))
         answers, edges = answers.astype(answer), np.cumsum([0, *map(len, keys)])
         return pa.table({
             "block": table.column("block"), "slice": table.column("slice"),
-            "answers": pa.array([answers[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
+            "answers": pa.array([_planes(answers[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
             "totals": pa.array([totals] * len(keys), pa.list_(pa.int64()))})
 
-    asked = texts.groupBy("block").applyInArrow(sent, "slice int, block int, keys binary, numbers binary")
+    message = "slice int, block int, keys binary, numbers binary"
+    if known is None:
+        asked = texts.groupBy("block").applyInArrow(lambda table: sent(table), message)
+    else:
+        both = texts.groupBy("block").cogroup(known.groupBy("block"))
+        asked = both.applyInArrow(lambda table, answers: sent(table, answers), message)
     return asked.groupBy("slice").applyInArrow(answered, "block int, slice int, answers binary, totals array<long>")
 
 
@@ -94,4 +110,4 @@ def answers_of(table: pa.Table, answer: str) -> np.ndarray:
     """The answers to a block in the order of its sorted keys."""
     order = np.argsort(table.column("slice").to_numpy())
     parts = table.column("answers")
-    return np.concatenate([np.zeros(0, answer), *(np.frombuffer(parts[int(i)].as_buffer(), answer) for i in order)])
+    return np.concatenate([np.zeros(0, answer), *(_numbers(parts[int(i)], answer) for i in order)])

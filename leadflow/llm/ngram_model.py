@@ -1,16 +1,22 @@
 """Score texts by an interpolated n-gram language model that is learned from the corpus itself.
 
-The model mixes three estimates of a token: its share after the token before it, its share of all tokens,
-and an equal share for every known token and one unknown one. How much each counts depends on how often the
-token before was seen: frequent contexts can rely on their own counts. The weights are learned by
-expectation-maximisation on deleted counts, that is, every training token is predicted from the counts
-of all others.
+The model mixes four estimates of a token: its share after the two tokens before it, its share after the one
+before it, its share of all tokens, and an equal share for every known token and one unknown one. How much each
+counts depends on how often the context was seen: frequent contexts can rely on their own counts. The weights are
+learned by expectation-maximisation on deleted counts, that is, every training token is predicted from the
+counts of all others.
+
+Most triples of tokens occur once. The corpus is therefore asked for words and pairs first, and then only for
+triples whose two pairs occur elsewhere too; all other counts follow from those of the pairs.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,99 +25,154 @@ from .batches import partitions, read_corpus, release_shuffles, stored
 from .key_counts import answers_of, ask_corpus, blocks_for
 from .words import LOWER, find_words, grouped, groups, mix
 
-#: Contexts fall in buckets by the power of 2 below their count; the first bucket is for unseen ones.
-BUCKETS = 40
+#: Contexts fall in buckets by the power of 2 below their count; the first bucket is for unseen ones. Contexts of
+#: two tokens have as many buckets of their own, after those of one token.
+BUCKETS = 48
 #: Steps of expectation-maximisation. The weights hardly move after half as many.
 STEPS = 60
-#: Estimates are counted in steps of 1/4 power of 2 while the weights are learned; an estimate of 0 has
+#: Estimates are counted in steps of 1/2 power of 2 while the weights are learned; an estimate of 0 has
 #: the last step for itself.
-GRID = 4.0
-ZERO = 1023
+GRID = 2.0
+ZERO = 255
 
 _END = np.uint64(0x5851F42D4C957F2D)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of each token and of each pair with the token before it, and the token's text.
+class Tokens(NamedTuple):
+    """Of each token of some texts: keys of it, of it with the token before it, and with the two before it.
 
-    A text's tokens are its words in lower case and one end; the first word follows an end.
+    A text's tokens are its words in lower case and one end. The first word follows an end, which ``opens`` marks;
+    it has no triple. ``owner`` is the token's text, and ``own`` is 1 where that text trains the model.
     """
-    tokens, owners, texts = [], [], 0
-    for part in groups(batch):
-        words = find_words(part.column("text"), LOWER)
-        token = np.full(len(words.hash) + words.texts, _END)
-        token[np.arange(len(words.hash)) + words.text] = words.hash
-        tokens.append(token)
-        owners.append(np.repeat(np.arange(words.texts), np.diff(words.first) + 1) + texts)
-        texts += words.texts
-    token = np.concatenate(tokens)
-    before = np.concatenate([[_END], token[:-1]])
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
-    return token, pair, np.concatenate(owners)
 
+    word: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+    opens: np.ndarray
+    owner: np.ndarray
+    own: np.ndarray
 
-def _rows(table: pa.Table) -> pa.RecordBatch:
-    return table.combine_chunks().to_batches()[0]
+
+def _tokens(table: pa.Table) -> Tokens:
+    batch = table.combine_chunks().to_batches()[0]
+    words, owners, texts = [], [], 0
+    for part in groups(batch):
+        found = find_words(part.column("text"), LOWER)
+        word = np.full(len(found.hash) + found.texts, _END)
+        word[np.arange(len(found.hash)) + found.text] = found.hash
+        words.append(word)
+        owners.append(np.repeat(np.arange(found.texts), np.diff(found.first) + 1) + texts)
+        texts += found.texts
+    word, owner = np.concatenate(words), np.concatenate(owners)
+    before = np.concatenate([[_END], word[:-1]])
+    pair = mix(before * _FACTOR + word)
+    triple = mix(np.concatenate([pair[:1], pair[:-1]]) * _FACTOR + word)
+    opens = np.concatenate([[True], owner[1:] != owner[:-1]])
+    return Tokens(word, pair, triple, opens, owner, np.asarray(batch.column("trains"))[owner].astype(np.int64))
 
 
 def _send(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A block's keys with twice their count in training texts, and one more for single tokens."""
-    batch = _rows(table)
-    token, pair, owner = _tokens(batch)
-    trains = np.asarray(batch.column("trains"))[owner]
-    keys, _, group = grouped(np.concatenate([token, pair]))
-    numbers = 2 * np.bincount(group, np.concatenate([trains, trains]), len(keys)).astype(np.int64)
-    single = np.zeros(len(keys), bool)
-    single[group[: len(token)]] = True
-    return keys, numbers + single
+    """A block's words and pairs: their count in training texts, whether another text has them, and whether they are words."""
+    t = _tokens(table)
+    keys, _, group = grouped(np.concatenate([t.word, t.pair]))
+    own = np.concatenate([t.own, t.own])
+    count = np.bincount(group, own, len(keys)).astype(np.int64)
+    other, word = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    other[group[own == 0]] = True
+    word[group[: len(t.word)]] = True
+    return keys, 4 * count + 2 * other + word
 
 
 def _merge(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The count of each key in all blocks; the slice's number of training tokens, and of distinct ones."""
+    """Twice the count of each key in all blocks, and one more if a text outside the training has it.
+
+    The totals are the slice's number of training tokens, and of distinct ones.
+    """
     distinct_keys, first, group = grouped(keys)
-    sums = np.bincount(group, numbers >> 1, len(distinct_keys)).astype(np.int64)
-    single = sums[numbers[first] % 2 == 1]
-    return sums[group], [int(single.sum()), int((single > 0).sum())]
+    sums = np.bincount(group, numbers >> 2, len(distinct_keys)).astype(np.int64)
+    other = np.bincount(group, numbers >> 1 & 1, len(distinct_keys)) > 0
+    words = sums[numbers[first] % 2 == 1]
+    return (2 * sums + other)[group], [int(words.sum()), int((words > 0).sum())]
+
+
+def _merge_triples(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    distinct_keys, _, group = grouped(keys)
+    return np.bincount(group, numbers, len(distinct_keys)).astype(np.int64)[group], []
+
 
+class Counts(NamedTuple):
+    """How often training texts have each token, the token before it, both, and the two before it.
+
+    ``asked`` marks the triples whose count the corpus has to tell. Any other one occurs nowhere else, or its pairs
+    would.
+    """
+
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    two_before: np.ndarray
+    asked: np.ndarray
+
+
+def _counts(t: Tokens, answers: pa.Table) -> Counts:
+    _, _, group = grouped(np.concatenate([t.word, t.pair]))
+    found = answers_of(answers, "i8")[group]
+    word, pair, outside = found[: len(t.word)] >> 1, found[len(t.word) :] >> 1, found[len(t.word) :] & 1
+    before, two_before = np.roll(word, 1), np.roll(pair, 1)  # the last token is an end, like the one before the first
+    two_before[t.opens] = before[t.opens]
+    elsewhere = pair + outside * t.own > t.own
+    return Counts(word, before, pair, two_before, elsewhere & np.roll(elsewhere, 1) & ~t.opens)
 
-def _counts(batch: pa.RecordBatch, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each token: the corpus's count of it, of the token before, and of the pair; and its text."""
-    token, pair, owner = _tokens(batch)
-    _, _, group = grouped(np.concatenate([token, pair]))
-    found = answers_of(answers, "u4").astype(np.int64)[group]
-    count, pairs = found[: len(token)], found[len(token) :]
-    ends = np.flatnonzero(token == _END)
-    return count, np.concatenate([count[ends[:1]], count[:-1]]), pairs, owner
+
+def _send_triples(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    t = _tokens(table)
+    asked = _counts(t, answers).asked
+    keys, _, group = grouped(t.triple[asked])
+    return keys, np.bincount(group, t.own[asked], len(keys))
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
     return np.where(count > 0, np.minimum(np.log2(np.maximum(count, 1)).astype(int) + 1, BUCKETS - 1), 0)
 
 
-def _share(part: np.ndarray, whole: np.ndarray | float) -> np.ndarray:
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.where(part > 0, part / np.maximum(whole, 1), 0.0)
 
 
+def _estimates(t: Tokens, answers: pa.Table, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of each token's context, its three shares, and its count. Shares leave out the token itself."""
+    of_triples = answers.column("triples")
+    n = _counts(t, answers.filter(pc.invert(of_triples)))
+    triple = np.where(t.opens, n.pair, t.own)
+    _, _, group = grouped(t.triple[n.asked])
+    triple[n.asked] = answers_of(answers.filter(of_triples), "i8")[group]
+    before, two_before = n.before - t.own, n.two_before - t.own
+    bucket = np.where(two_before > 0, BUCKETS + _bucket(two_before), _bucket(before))
+    shares = [_share(triple - t.own, two_before), _share(n.pair - t.own, before), _share(n.word - t.own, tokens - t.own)]
+    return bucket, np.stack(shares, 1), n.word
+
+
 def learn_weights(held_out: np.ndarray, distinct: int) -> np.ndarray:
-    """The weights of the pair's, the token's and the equal share for each bucket of contexts.
+    """The weights of the triple's, the pair's, the token's and the equal share for each bucket of contexts.
 
-    ``held_out`` has rows of bucket, steps of the pair's and of the token's share, and how many deleted
-    tokens these hold for. Buckets without tokens take the weights of all buckets together.
+    ``held_out`` has rows of bucket, steps of the first three shares, and how many deleted tokens these hold
+    for. Buckets without tokens take the weights of all buckets together.
     """
-    bucket, amount = held_out[:, 0].astype(int), held_out[:, 3].astype(float)
-    shares = np.stack([np.where(held_out[:, k] == ZERO, 0.0, 2.0 ** (-held_out[:, k] / GRID)) for k in (1, 2)]
-                      + [np.full(len(held_out), 1 / (distinct + 1))], 1)
+    bucket, steps, amount = held_out[:, 0], held_out[:, 1:4], held_out[:, 4].astype(float)
+    shares = np.concatenate([np.where(steps == ZERO, 0.0, 2.0 ** (-steps / GRID)),
+                             np.full((len(steps), 1), 1 / (distinct + 1))], 1)
 
     def fit(shares: np.ndarray, amount: np.ndarray) -> np.ndarray:
-        weights = np.full(3, 1 / 3)
+        weights = np.full(4, 1 / 4)
         for _ in range(STEPS):
             parts = shares * weights
             weights = (parts / parts.sum(1, keepdims=True) * amount[:, None]).sum(0) / amount.sum()
         return np.maximum(weights, 1e-6) / np.maximum(weights, 1e-6).sum()
 
     if not len(bucket):
-        return np.full((BUCKETS, 3), 1 / 3)
-    weights = np.tile(fit(shares, amount), (BUCKETS, 1))
+        return np.full((2 * BUCKETS, 4), 1 / 4)
+    weights = np.tile(fit(shares, amount), (2 * BUCKETS, 1))
     for b in np.unique(bucket):
         weights[b] = fit(shares[bucket == b], amount[bucket == b])
     return weights
@@ -122,9 +183,10 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
 
     Returns the other columns of ``docs`` with ``n_tokens``; ``n_known``, those seen in training;
     ``train_tokens``, the size of the training data; ``base_score``, by single tokens with half a count added to
-    each and to one unknown token; and ``score``, the model's log10 probability of the text. A null text is
-    empty, which is one token, the end. Without training rows all tokens are unknown. Columns of ``docs``
-    with the name of a new one are replaced.
+    each and to one unknown token; and ``score``, the model's log10 probability of the text. In a training text,
+    each token is predicted from all others, as when the weights are learned, so that a text is not likely just
+    because the model knows it. A null text is empty, which is one token, the end. Without training rows all tokens
+    are unknown. Columns of ``docs`` with the name of a new one are replaced.
     """
     new = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
     names = {f.name.lower() for f in new}
@@ -132,45 +194,44 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "text" and c.lower() not in names]
     texts = docs.select(F.struct(*rest).alias("row"), "text", F.coalesce(trains, F.lit(False)).alias("trains"),
                         F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int").alias("block"))
-    answers = stored(ask_corpus(texts, blocks, _send, _merge, "u4", "u4", width=6), "ngram-counts")
+    pairs = stored(ask_corpus(texts, blocks, _send, _merge, "u4", "i8", width=6), "ngram-counts")
     release_shuffles(docs.sparkSession)
-    slices = answers.groupBy("slice").agg(F.first("totals").alias("totals"))
+    slices = pairs.groupBy("slice").agg(F.first("totals").alias("totals"))
     total = slices.agg(F.sum(F.col("totals")[0]).alias("tokens"), F.sum(F.col("totals")[1]).alias("distinct")).first()
     tokens, distinct = total["tokens"] or 0, total["distinct"] or 0
+    triples = stored(ask_corpus(texts, blocks, _send_triples, _merge_triples, "u4", "i8", width=6, known=pairs), "ngram-counts")
+    release_shuffles(docs.sparkSession)
+    answers = pairs.withColumn("triples", F.lit(False)).unionByName(triples.withColumn("triples", F.lit(True)))
 
     def held_out(table: pa.Table, answers: pa.Table) -> pa.Table:
-        batch = _rows(table)
-        count, context, pairs, owner = _counts(batch, answers)
-        use = np.asarray(batch.column("trains"))[owner]
-        count, context, pairs = count[use] - 1, context[use] - 1, pairs[use] - 1
-        pair, token = (np.where(share > 0, np.round(-np.log2(np.maximum(share, 1e-60)) * GRID), ZERO).astype(int)
-                       for share in (_share(pairs, context), _share(count, tokens - 1)))
-        packed = ((_bucket(context) << 20) + (pair << 10) + token).astype(np.uint64)
-        rows, _, group = grouped(packed)
+        t = _tokens(table)
+        bucket, shares, _ = _estimates(t, answers, tokens)
+        steps = np.where(shares > 0, np.round(-np.log2(np.maximum(shares, 1e-30)) * GRID), ZERO).astype(int)
+        packed = (bucket << 24) + (steps << np.array([16, 8, 0])).sum(1)
+        rows, _, group = grouped(packed[t.own == 1].astype(np.uint64))
         rows = rows.astype(int)
-        return pa.table({"bucket": rows >> 20, "pair": rows >> 10 & ZERO, "token": rows & ZERO,
+        return pa.table({"bucket": rows >> 24, "triple": rows >> 16 & ZERO, "pair": rows >> 8 & ZERO, "word": rows & ZERO,
                          "amount": np.bincount(group, minlength=len(rows))})
 
     def scored(table: pa.Table, answers: pa.Table) -> pa.Table:
-        batch = _rows(table)
-        count, context, pairs, owner = _counts(batch, answers)
-        mixed = weights[_bucket(context)]
-        chance = (mixed[:, 0] * _share(pairs, context) + mixed[:, 1] * _share(count, tokens)
-                  + mixed[:, 2] / (distinct + 1))
+        t = _tokens(table)
+        bucket, shares, count = _estimates(t, answers, tokens)
+        mixed = weights[bucket]
+        chance = (mixed[:, :3] * shares).sum(1) + mixed[:, 3] / (distinct + 1)
         base = (count + 0.5) / (tokens + 0.5 * (distinct + 1))
-        n = batch.num_rows
-        row = batch.column("row")
+        n, row = table.num_rows, table.column("row").combine_chunks()
         return pa.table({f.name: row.field(i) for i, f in enumerate(row.type)} | {
-            "n_tokens": np.bincount(owner, minlength=n), "n_known": np.bincount(owner[count > 0], minlength=n),
-            "train_tokens": np.full(n, tokens), "base_score": np.bincount(owner, np.log10(base), n),
-            "score": np.bincount(owner, np.log10(chance), n)})
+            "n_tokens": np.bincount(t.owner, minlength=n), "n_known": np.bincount(t.owner[count > 0], minlength=n),
+            "train_tokens": np.full(n, tokens), "base_score": np.bincount(t.owner, np.log10(base), n),
+            "score": np.bincount(t.owner, np.log10(chance), n)})
 
     def meet(run, schema) -> DataFrame:
         return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
-    table = meet(held_out, "bucket long, pair long, token long, amount long").groupBy("bucket", "pair", "token").agg(
+    steps = ["bucket", "triple", "pair", "word"]
+    table = meet(held_out, "bucket long, triple long, pair long, word long, amount long").groupBy(steps).agg(
         F.sum("amount").alias("amount"))
-    weights = learn_weights(np.array([tuple(r) for r in table.collect()], np.int64).reshape(-1, 4), distinct)
+    weights = learn_weights(table.toPandas().to_numpy(np.int64).reshape(-1, 5), distinct)
     release_shuffles(docs.sparkSession)
     return meet(scored, StructType(list(docs.select(*rest).schema) + list(new)))
 
