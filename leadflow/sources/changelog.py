@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,16 @@ class ChangeLog:
     What a compaction replaced stays until the next one, for readers that have begun. Then this
     object removes the folders that it wrote itself. Those of earlier runs are left to the owner
     of the table; :meth:`replaced` names them.
+
+    ``live`` names a boolean column, if keys can end: a key whose latest row has false there is not
+    read, and a compaction drops it. Files are sorted by the columns ``order``, so that a filter on
+    them skips row groups.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: T.StructType,
+                 live: str | None = None, order: tuple[str, ...] = ()):
         self.spark, self.folder, self.keys, self.schema = spark, folder.rstrip("/"), keys, schema
+        self.live, self.order = live, order
         self._made: set[str] = set()
         self._leaving: list[str] = []
 
@@ -40,28 +47,41 @@ class ChangeLog:
         batches = {int(n[6:]): n for n in done if n.startswith("batch=")}
         return upto, base, {k: n for k, n in batches.items() if k > upto}
 
+    def has(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` is stored, so that its rows count already."""
+        upto, _, batches = self._live()
+        return batch_id <= upto or batch_id in batches
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.order) if self.order else rows
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows that batch ``batch_id`` changed, one for each key."""
-        upto, _, batches = self._live()
-        if batch_id > upto and batch_id not in batches:
+        if not self.has(batch_id):
             path = f"{self.folder}/batch={batch_id}"
-            rows.select(self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+            self._sorted(rows.select(self.schema.fieldNames())).write.mode("overwrite").parquet(path)
             self._made.add(path)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key; no rows before the first batch."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The latest row of every key; no rows before the first batch.
+
+        ``narrow`` filters the stored rows before the latest ones are chosen. Of a key whose latest row
+        it drops, it has to drop all others too.
+        """
         upto, base, batches = self._live()
         names = self.schema.fieldNames()
         compacted = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{base}") if base else None
         if not batches:
-            return compacted if base else self.spark.createDataFrame([], self.schema)
+            return narrow(compacted if base else self.spark.createDataFrame([], self.schema))
         numbered = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
         rows = (self.spark.read.schema(numbered).option("basePath", self.folder)
                 .parquet(*[f"{self.folder}/{n}" for n in batches.values()]))
         if base:
             rows = rows.unionByName(compacted.withColumn("batch", F.lit(upto).cast("bigint")))
         values = [c for c in names if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+        latest = narrow(rows).groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+        if self.live:
+            latest = latest.where(F.col(f"_row.{self.live}"))
         return latest.select([F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in names])
 
     def compact(self, share: float = 0.0) -> None:
@@ -78,7 +98,7 @@ class ChangeLog:
             if new < share * folder_bytes(self.spark, f"{self.folder}/{base}"):
                 return
         path = f"{self.folder}/upto={max(batches)}-{uuid.uuid4().hex}"
-        self.read().write.parquet(path)
+        self._sorted(self.read()).write.parquet(path)
         self.remove_replaced()
         self._made.add(path)
         self._leaving = [f"{self.folder}/{n}" for n in [base, *batches.values()] if n]
