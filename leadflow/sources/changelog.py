@@ -37,12 +37,14 @@ class ChangeLog:
         self.spark, self.folder, self.keys, self.schema = spark, folder.rstrip("/"), keys, schema
         self.live, self.order = live, order
         self._made: set[str] = set()
+        self._complete: set[str] = set()  # a folder that is complete stays so
         self._leaving: list[str] = []
 
     def _live(self) -> tuple[int, str | None, dict[int, str]]:
         """The last compacted batch (-1 if none), its folder, and the folders of later batches."""
-        done = [n for n in folder_names(self.spark, self.folder)
-                if n.startswith(("batch=", "upto=")) and path_exists(self.spark, f"{self.folder}/{n}/_SUCCESS")]
+        done = [n for n in folder_names(self.spark, self.folder) if n.startswith(("batch=", "upto=")) and (
+            n in self._complete or path_exists(self.spark, f"{self.folder}/{n}/_SUCCESS"))]
+        self._complete = set(done)
         upto, base = max(((int(n[5:].split("-")[0]), n) for n in done if n.startswith("upto=")), default=(-1, None))
         batches = {int(n[6:]): n for n in done if n.startswith("batch=")}
         return upto, base, {k: n for k, n in batches.items() if k > upto}
@@ -84,6 +86,12 @@ class ChangeLog:
             latest = latest.where(F.col(f"_row.{self.live}"))
         return latest.select([F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in names])
 
+    def versions(self) -> DataFrame | None:
+        """The stored rows of every key, those that later batches replaced included; None before the first batch."""
+        _, base, batches = self._live()
+        paths = [f"{self.folder}/{n}" for n in [base, *batches.values()] if n]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+
     def compact(self, share: float = 0.0) -> None:
         """Fold the batches since the last compaction into one folder with a row for every key.
 
