@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import lead_key
-from ..session import scratch_path, shared_dir
+from ..session import bounded_broadcast, scratch_path, shared_dir
 from ..sources.dated_log import DatedLog
 from ..sources.schemas import LEAD_CHANGES, STATUS_CHANGES
 from ..sources.tables import EDIT_DATE, load_table
@@ -39,7 +39,8 @@ def erase_deleted(log: DatedLog, leads: DataFrame) -> list[str]:
     """
     rows = log.read()
     shared_dir(rows.sparkSession)
-    gone = deleted_ids(rows, leads).withColumn("_erase", F.lit(True)).checkpoint()
+    # where few leads are gone, their ids go to the rows, which then move only once, to be written by date
+    gone = bounded_broadcast(deleted_ids(rows, leads).withColumn("_erase", F.lit(True)).checkpoint())
     same = F.col("id").eqNullSafe(F.col("_gone"))
     held = rows.where(holds_personal()).join(gone, same, "left_semi")
     dates = [r[0] for r in held.select(EDIT_DATE).distinct().collect()]

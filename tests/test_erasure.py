@@ -81,3 +81,15 @@ def test_both_logs_equal_the_reference_sql(spark):
         want = duck_bag(duck(data_dir(tables)), ERASE_DELETED_LEADS_SQL)
         got = spark_bag(erase_deleted_leads(spark, data_dir(tables)))
         assert not bag_diff(got, want), bag_diff(got, want)
+
+
+def test_few_deleted_ids_go_to_the_rows(spark, tmp_path, monkeypatch):
+    log, plans = stored(spark, f"{tmp_path}/log"), []
+    write = DatedLog.write
+
+    def seen(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, rows)
+    monkeypatch.setattr(DatedLog, "write", seen)
+    erase_deleted(log, current_leads(spark))
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
