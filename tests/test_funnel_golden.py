@@ -82,3 +82,17 @@ def test_all_pipelines_contains_the_main_one(crm):
 def test_default_params_describe_the_main_pipeline():
     p = FunnelParams()
     assert (p.pipeline_id, p.lost_status, p.max_sort, p.reason_token) == (4410021, "143", 10000, 54)
+
+
+def test_large_reports_are_dealt_over_tasks_by_their_rows(spark, crm, monkeypatch):
+    from leadflow.operators import funnel
+    from leadflow.plans import weekly
+
+    weeks = funnel.Weeks.of(golden.WEEK)
+    small = spark_bag(weekly.restated_leads(crm, weeks, golden.PARAMS))
+    monkeypatch.setattr(funnel, "TASK_ROWS", 1, raising=False)
+    monkeypatch.setattr(weekly, "TASK_EDITS", 1, raising=False)
+    rows = funnel.Funnel(crm, golden.PARAMS).report_rows(weeks)
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark_bag(rows) == collections.Counter(golden.expected_rows())
+    assert small and spark_bag(weekly.restated_leads(crm, weeks, golden.PARAMS)) == small
