@@ -225,9 +225,12 @@ def test_hourly_entries_count_recaptured_and_very_late_moves_once(spark):
     assert got == want
 
 
-def test_funnel_stream_resumes_where_it_stopped(spark, crm):
+def test_funnel_stream_resumes_where_it_stopped(spark, crm, monkeypatch):
     from leadflow.streaming.jobs import read_funnel, read_log_stream, start_funnel_incremental
 
+    kind, held = type(crm.leads), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda self, *level: held.append(self.columns) or persist(self, *level))
     base = tempfile.mkdtemp(prefix="run-funnel-stream-", dir="/tmp")
     parts = {name: getattr(crm, name).withColumn("_late", F.pmod(F.xxhash64("id", "updated_at_dt"), F.lit(2)) == 1)
              for name in ("lead_changes", "status_changes")}
@@ -240,6 +243,7 @@ def test_funnel_stream_resumes_where_it_stopped(spark, crm):
         start_funnel_incremental(*logs, crm.stages, crm.leads, f"{base}/funnel", f"{base}/checkpoint",
                                  golden.PARAMS).awaitTermination()
         assert (spark_bag(read_funnel(spark, f"{base}/funnel").where(week)) == want) == late
+    assert held == []  # no batch is held in memory
 
 
 def test_lead_state_stream_on_disk_state_equals_one_pass(spark, crm):
